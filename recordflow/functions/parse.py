@@ -51,7 +51,7 @@ def to_int(c: Column | str) -> Column:
 
 def unix_seconds_to_timestamp(seconds: Column) -> Column:
     """Timestamp for Unix seconds; null when out of the representable range."""
-    return F.when(F.abs(seconds) <= F.lit(_MAX_UNIX_SECONDS), F.timestamp_seconds(seconds))
+    return F.timestamp_seconds(F.when(F.abs(seconds) <= F.lit(_MAX_UNIX_SECONDS), seconds))
 
 
 def day_month_year_date(c: Column | str) -> Column:
@@ -61,12 +61,16 @@ def day_month_year_date(c: Column | str) -> Column:
     of the month (31-Feb-1990 is 1990-02-28). Days 0 and above 31 do not parse.
     """
     c = _col(c)
-    day = F.regexp_extract(c, DMY_PATTERN, 1).cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(c, DMY_PATTERN, 2)).cast("int")
-    year = F.regexp_extract(c, DMY_PATTERN, 3).cast("int")
-    first = F.make_date(year, month, F.lit(1))
-    ok = c.rlike(DMY_PATTERN) & (day >= 1) & (day <= 31)
-    return F.when(ok, F.least(F.date_add(first, day - 1), F.last_day(first)))
+    # Inputs are guarded, not outputs: optimizers may evaluate shared
+    # sub-expressions ahead of a CASE, so every piece must be safe on its own.
+    matched = c.rlike(DMY_PATTERN)
+    day = F.when(matched, F.regexp_extract(c, DMY_PATTERN, 1)).try_cast("int")
+    month_name = F.when(matched, F.regexp_extract(c, DMY_PATTERN, 2))
+    month = F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name), F.lit(0)).cast("int")
+    year = F.when(matched, F.regexp_extract(c, DMY_PATTERN, 3)).try_cast("int")
+    ok_day = F.when((day >= 1) & (day <= 31), day)
+    first = F.make_date(F.when(ok_day.isNotNull(), year), month, F.lit(1))
+    return F.least(F.date_add(first, ok_day - 1), F.last_day(first))
 
 
 def iso_instant(c: Column | str) -> Column:
