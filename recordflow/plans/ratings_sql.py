@@ -171,3 +171,7 @@ s AS (
 SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS rating_count,
   count(DISTINCT movie_id) AS movie_count
 FROM s GROUP BY user_id, sid"""
+
+MEAN_RATING_STREAM_RESULT_SQL = _R + """
+SELECT movie_id, count(*) AS rating_count, CAST(sum(rating) AS DOUBLE) / count(*) AS movie_rating
+FROM ratings GROUP BY movie_id"""
