@@ -1,0 +1,55 @@
+"""Enrichment from an external key-value store, read per batch of rows.
+
+Some deployments keep catalog records in a key-value store rather than a
+table. This job aggregates first (one row per movie), then looks the titles
+up in batches: each partition opens one client, sends one multi-key read per
+Arrow batch and closes the client at the end. Records are parsed on the JVM
+side afterwards. A key with no record gets 'N/A'; a record with a null title
+keeps the null.
+
+A client is any object with mget(keys) -> list of record strings (or None)
+and close(); make_client builds one on the executor. Records are JSON objects
+with movie_id, movie_title and release_date.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from recordflow.operators.user_functions import map_with_resource
+
+# Key layout of catalog records in the store.
+KEY_PREFIX = "movie_details:"
+RECORD_SCHEMA = "movie_id bigint, movie_title string, release_date string"
+
+
+def catalog_records(catalog: DataFrame) -> DataFrame:
+    """(key, record) pairs of a typed catalog, ready to load into a store."""
+    return catalog.select(
+        F.concat(F.lit(KEY_PREFIX), F.col("movie_id").cast("string")).alias("key"),
+        F.to_json(F.struct("movie_id", "movie_title", F.col("release_date").cast("string").alias("release_date"))).alias("record"),
+    )
+
+
+def lookup_records(df: DataFrame, key_column: str, make_client: Callable[[], object]) -> DataFrame:
+    """Add 'record' (or null) for each row's key, read from the store batch by batch."""
+    schema = StructType(list(df.schema.fields) + [StructField("record", StringType())])
+
+    def read_batch(client, batch: pd.DataFrame) -> pd.DataFrame:
+        keys = [KEY_PREFIX + str(k) for k in batch[key_column].tolist()]
+        return batch.assign(record=client.mget(keys) if keys else [])
+
+    return map_with_resource(df, make_client, read_batch, schema, lambda c: c.close())
+
+
+def enrich_means_from_store(means: DataFrame, make_client: Callable[[], object]) -> DataFrame:
+    """Mean ratings per movie with the title from the store, 'N/A' on a miss."""
+    looked = lookup_records(means, "movie_id", make_client)
+    parsed = looked.withColumn("_rec", F.from_json("record", RECORD_SCHEMA))
+    title = F.when(F.col("record").isNull(), F.lit("N/A")).otherwise(F.col("_rec.movie_title"))
+    return parsed.select("movie_id", title.alias("movie_title"), "movie_rating")
