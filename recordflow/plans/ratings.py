@@ -48,11 +48,16 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(spark, data_dir)
 
 
-def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that do not parse, with value, source_file, arrived_at and reason."""
     return parse_ratings(_feed(spark, data_dir)).quarantine
 
 
+def catalog_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines that do not parse, with the raw line and reason."""
+    return parse_catalog(_catalog_lines(spark, data_dir)).quarantine
+
+
 def write_ingested_ratings(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
     """Write the typed ratings table and its quarantine in one pass."""
     return parse_ratings(_feed(spark, data_dir)).write(out_path)

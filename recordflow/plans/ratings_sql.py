@@ -175,3 +175,10 @@ FROM s GROUP BY user_id, sid"""
 MEAN_RATING_STREAM_RESULT_SQL = _R + """
 SELECT movie_id, count(*) AS rating_count, CAST(sum(rating) AS DOUBLE) / count(*) AS movie_rating
 FROM ratings GROUP BY movie_id"""
+
+RATING_QUARANTINE_LINES_SQL = _R + """
+SELECT value, source_file, arrived_at, status AS reason FROM rf_checked WHERE status <> 'valid'"""
+
+CATALOG_QUARANTINE_LINES_SQL = _C + """
+SELECT value, CASE WHEN line = '' THEN 'blank' ELSE 'invalid' END AS reason FROM ml_dated
+WHERE NOT (len(a) >= 3 AND movie_id IS NOT NULL AND (date_blank OR release_date IS NOT NULL))"""

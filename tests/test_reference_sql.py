@@ -52,6 +52,8 @@ CASES = [
     (orders.users_without_orders, orders_sql.USERS_WITHOUT_ORDERS_SQL),
     (orders.orders_with_user_and_return_flag, orders_sql.ORDERS_WITH_USER_AND_RETURN_FLAG_SQL),
     (ratings.rating_feed_quality_report, ratings_sql.RATING_FEED_QUALITY_REPORT_SQL),
+    (ratings.rating_quarantine_lines, ratings_sql.RATING_QUARANTINE_LINES_SQL),
+    (ratings.catalog_quarantine_lines, ratings_sql.CATALOG_QUARANTINE_LINES_SQL),
     (ratings.monthly_mean_rating_per_movie, ratings_sql.MONTHLY_MEAN_RATING_PER_MOVIE_SQL),
     (ratings.daily_movie_ratings_rolling_7day, ratings_sql.DAILY_MOVIE_RATINGS_ROLLING_7DAY_SQL),
     (ratings.top_movies_by_mean_rating, ratings_sql.TOP_MOVIES_BY_MEAN_RATING_SQL),
