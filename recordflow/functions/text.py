@@ -17,8 +17,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_cr(c: Column | str) -> Column:
-    """Remove one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(_col(c), "\r\\z", "")
+    """Remove one trailing carriage return, as left by CRLF line ends.
+
+    A suffix test and a substring, no regular expression: this runs on every
+    raw line, and the optimizer may inline it more than once.
+    """
+    c = _col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def fields(c: Column | str, sep: str) -> Column:

@@ -99,30 +99,40 @@ def ingest_delimited(
     and every required field parses. Fields beyond the layout are ignored.
     Columns in 'keep' are carried to both outputs unchanged.
     """
+    keep = list(keep)
+    carried = [F.col(c) for c in keep if c != value] + [F.col(value)]
+    # Staged projections: the line is cleaned once, split once and each field
+    # taken once. Catalyst keeps the stages apart because merging them would
+    # repeat the split for every field that reads it.
     line = strip_cr(F.col(value)) if strip else F.col(value)
-    arr = fields(line, sep)
-    n = F.size(arr)
+    staged = lines.select(*carried, line.alias("_line"))
+    staged = staged.select("*", fields(F.col("_line"), sep).alias("_arr"))
+    positions = sorted({f.position for f in layout})
+    staged = staged.select(
+        *[c for c in staged.columns if c != "_arr"],
+        F.size("_arr").alias("_n"),
+        *[F.get(F.col("_arr"), p - 1).alias(f"_f{p}") for p in positions],
+    )
     parsed: dict[str, Column] = {}
-    ok = n >= F.lit(min_fields)
     for f in layout:
         parser = _PARSERS[f.kind] if isinstance(f.kind, str) else f.kind
-        raw = F.get(arr, f.position - 1)
-        typed = parser(raw)
-        parsed[f.name] = typed
+        parsed[f.name] = parser(F.col(f"_f{f.position}"))
+    staged = staged.select("*", *[c.alias(name) for name, c in parsed.items()])
+    ok = F.col("_n") >= F.lit(min_fields)
+    for f in layout:
         if f.required:
-            present = typed.isNotNull()
+            present = F.col(f.name).isNotNull()
             if f.allow_null is not None:
-                present = present | f.allow_null(raw)
+                present = present | f.allow_null(F.col(f"_f{f.position}"))
             ok = ok & F.coalesce(present, F.lit(False))
-    status = F.when(line == "", F.lit(BLANK))
+    status = F.when(F.col("_line") == "", F.lit(BLANK))
     if header is not None:
-        status = status.when(line == F.lit(header), F.lit(HEADER))
+        status = status.when(F.col("_line") == F.lit(header), F.lit(HEADER))
     status = status.when(ok, F.lit(VALID)).otherwise(F.lit(INVALID))
-    keep = list(keep)
-    checked = lines.select(
+    checked = staged.select(
         *[F.col(c) for c in keep if c != value],
         F.col(value),
-        *[c.alias(name) for name, c in parsed.items()],
+        *[F.col(name) for name in parsed],
         status.alias("status"),
     )
     typed_cols = [f.name for f in layout] + [c for c in keep if c != value]
