@@ -407,7 +407,9 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
     bucket matching its two blocks. A heavy user's pairs are thereby spread
     over many bounded tasks instead of one group; all pairs still count.
     """
-    rated = valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct()
+    # The distinct (user, movie) set feeds four branches below; a reliable
+    # checkpoint in the cluster's checkpoint folder computes it once.
+    rated = valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct().checkpoint()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
     with_block = rated.join(per_user.select("user_id", blocks.alias("_k")), "user_id").withColumn(
