@@ -484,17 +484,37 @@ def hourly_rating_counts_event_time(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def user_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Activity sessions per user: a gap of more than gap_seconds starts a new one."""
-    timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull()).select("user_id", "movie_id", "rated_at")
-    w = Window.partitionBy("user_id").orderBy("rated_at")
-    t = F.unix_micros("rated_at")
-    gap = t - F.lag(t).over(w)
-    starts = timed.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    sessions = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def activity_sessions(timed: DataFrame, gap_seconds: int = 1800, slices: int | None = None) -> DataFrame:
+    """Gap-separated sessions of (user_id, movie_id, rated_at) rows, exact and skew-proof.
+
+    Rows are range-partitioned on (user_id, rated_at), so one user's timeline
+    may span many slices and no task holds a whole heavy user. Inside each
+    (slice, user) piece a window finds the gaps; a per-slice summary (first
+    and last time, number of gaps) then stitches pieces in time order: the
+    first row of a piece opens a session when the previous piece of that
+    user ended more than the gap before it. Session numbers are offsets from
+    those summaries plus running counts inside the piece. The sliced rows are
+    checkpointed so every branch sees the same slices.
+    """
+    spark = timed.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gap = gap_seconds * 1_000_000
+    rows_ = timed.select("user_id", "movie_id", "rated_at", F.unix_micros("rated_at").alias("_t"))
+    sliced = rows_.repartitionByRange(n, "user_id", "_t").withColumn("_slice", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_slice", "user_id").orderBy("_t")
+    prev = F.lag("_t").over(w)
+    flagged = sliced.withColumn("_gap", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), 1).otherwise(0))
+    flagged = flagged.withColumn("_local", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = flagged.groupBy("user_id", "_slice").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_gap").alias("_gaps")
     )
-    return sessions.groupBy("user_id", "_session").agg(
+    ws = Window.partitionBy("user_id").orderBy("_slice")
+    prev_last = F.lag("_last").over(ws)
+    pieces = pieces.withColumn("_opens", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1).otherwise(0))
+    before = F.coalesce(F.sum(F.col("_opens") + F.col("_gaps")).over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.select("user_id", "_slice", (before + F.col("_opens")).alias("_base"))
+    numbered = flagged.join(pieces, ["user_id", "_slice"]).withColumn("_session", F.col("_base") + F.col("_local"))
+    return numbered.groupBy("user_id", "_session").agg(
         F.min("rated_at").alias("session_start"),
         F.max("rated_at").alias("session_end"),
         F.count(F.lit(1)).alias("rating_count"),
@@ -502,6 +522,12 @@ def user_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
     ).drop("_session")
 
 
+def user_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Activity sessions per user: a gap of more than gap_seconds starts a new one."""
+    timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
+    return activity_sessions(timed, gap_seconds)
+
+
 # ------------------------------------------------------------ sketches
 
 
