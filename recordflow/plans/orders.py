@@ -186,3 +186,13 @@ def orders_with_user_and_return_flag(spark: SparkSession, data_dir: str) -> Data
 def joined_text(df: DataFrame) -> DataFrame:
     """Rows as comma-separated text, null printed as 'null'."""
     return df.select(export_delimited(df.columns).alias("value"))
+
+
+def order_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines by outcome: valid amounts, blank lines, and other invalid lines.
+
+    One row per outcome that occurs, with its line count; the counts add up
+    to the number of order lines.
+    """
+    checked = parse_order_amounts(_orders(spark, data_dir)).checked
+    return checked.groupBy(F.col("status").alias("outcome")).agg(F.count(F.lit(1)).alias("line_count"))

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the order, user and return jobs."""
 
-from recordflow.plans.sql_parts import ORDERS_CTE, int_of, with_ctes
+from recordflow.plans.sql_parts import ORDERS_CTE, int_of, stripped, with_ctes
 
 _O = with_ctes(ORDERS_CTE)
 
@@ -51,3 +51,11 @@ SELECT user_id, name FROM users WHERE user_id NOT IN (SELECT user_id FROM order_
 ORDERS_WITH_USER_AND_RETURN_FLAG_SQL = _O + """
 SELECT o.user_id, o.f1, o.f2, o.amount, u.name, o.user_id IN (SELECT customer_id FROM return_keys) AS returned
 FROM order_fields o LEFT JOIN users u USING (user_id)"""
+
+ORDER_LINES_QUALITY_REPORT_SQL = f"""
+WITH s AS (SELECT {stripped()} AS line, string_split({stripped()}, ',') AS a FROM order_lines)
+SELECT CASE WHEN line = '' THEN 'blank'
+            WHEN len(a) >= 4 AND {int_of('a[4]', 'INTEGER')} IS NOT NULL THEN 'valid'
+            ELSE 'invalid' END AS outcome,
+  count(*) AS line_count
+FROM s GROUP BY 1"""

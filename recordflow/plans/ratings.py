@@ -557,4 +557,24 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return preview(_feed(spark, data_dir), n)
 
 
+
+
+def mean_rating_per_genre_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of timed ratings per catalog genre and UTC month of rating time.
+
+    Ratings are first reduced to (sum, count) per movie and month, so only
+    those rows meet the (movie, genre) pairs.
+    """
+    timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
+    monthly = timed.withColumn("month", F.trunc(utc_date("rated_at"), "month")).groupBy("movie_id", "month").agg(
+        F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
+    )
+    genres = parse_catalog_genres(_catalog_lines(spark, data_dir)).distinct()
+    return (
+        monthly.join(genres, "movie_id")
+        .groupBy("genre", "month")
+        .agg(F.sum("c").alias("rating_count"), (F.sum("s") / F.sum("c")).alias("mean_rating"))
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["RATING_HEADER"]

@@ -182,3 +182,17 @@ SELECT value, source_file, arrived_at, status AS reason FROM rf_checked WHERE st
 CATALOG_QUARANTINE_LINES_SQL = _C + """
 SELECT value, CASE WHEN line = '' THEN 'blank' ELSE 'invalid' END AS reason FROM ml_dated
 WHERE NOT (len(a) >= 3 AND movie_id IS NOT NULL AND (date_blank OR release_date IS NOT NULL))"""
+
+MEAN_RATING_PER_GENRE_MONTH_SQL = _RC + """
+, genre_names AS (
+  SELECT * FROM (VALUES (1, 'unknown'), (2, 'action'), (3, 'adventure'), (4, 'animation'), (5, 'children'),
+    (6, 'comedy'), (7, 'crime'), (8, 'documentary'), (9, 'drama'), (10, 'fantasy'), (11, 'noir'),
+    (12, 'horror'), (13, 'musical'), (14, 'mystery'), (15, 'romance'), (16, 'sci-fi'), (17, 'thriller'),
+    (18, 'war'), (19, 'western')) AS g(i, genre)
+),
+movie_genres AS (
+  SELECT DISTINCT c.movie_id, g.genre FROM catalog c JOIN genre_names g ON len(c.a) >= 24 AND c.a[5 + g.i] = '1'
+)
+SELECT mg.genre, CAST(date_trunc('month', timezone('UTC', r.rated_at)) AS DATE) AS month,
+  count(*) AS rating_count, avg(r.rating) AS mean_rating
+FROM ratings r JOIN movie_genres mg USING (movie_id) WHERE r.rated_at IS NOT NULL GROUP BY 1, 2"""

@@ -177,3 +177,16 @@ def viewer_watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_session_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return preview(_lines(spark, data_dir), n)
+
+
+def watch_time_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC start day: sessions, distinct viewers and exact total watch time.
+
+    Sessions whose start time does not parse are left out.
+    """
+    rows = sessions_to_parquet(spark, data_dir).withColumn("_start", iso_instant("StartedTime")).where(F.col("_start").isNotNull())
+    return rows.groupBy(utc_date("_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("session_count"),
+        F.countDistinct("UserId").alias("viewer_count"),
+        F.sum(F.col("Duration").cast("bigint")).alias("total_duration"),
+    )

@@ -61,3 +61,8 @@ VIEWER_WATCH_SUMMARY_SQL = _S + """
 SELECT UserId AS user_id, count(*) AS session_count, count(DISTINCT VideoId) AS video_count,
   CAST(sum(Duration) AS BIGINT) AS total_duration, min(start_ts) AS first_start, max(start_ts) AS last_start
 FROM sessions_timed GROUP BY UserId"""
+
+WATCH_TIME_PER_DAY_SQL = _S + """
+SELECT CAST(timezone('UTC', start_ts) AS DATE) AS day, count(*) AS session_count,
+  count(DISTINCT UserId) AS viewer_count, CAST(sum(Duration) AS BIGINT) AS total_duration
+FROM sessions_timed WHERE start_ts IS NOT NULL GROUP BY 1"""

@@ -54,6 +54,9 @@ CASES = [
     (ratings.rating_feed_quality_report, ratings_sql.RATING_FEED_QUALITY_REPORT_SQL),
     (ratings.rating_quarantine_lines, ratings_sql.RATING_QUARANTINE_LINES_SQL),
     (ratings.catalog_quarantine_lines, ratings_sql.CATALOG_QUARANTINE_LINES_SQL),
+    (ratings.mean_rating_per_genre_month, ratings_sql.MEAN_RATING_PER_GENRE_MONTH_SQL),
+    (sessions.watch_time_per_day, sessions_sql.WATCH_TIME_PER_DAY_SQL),
+    (orders.order_lines_quality_report, orders_sql.ORDER_LINES_QUALITY_REPORT_SQL),
     (ratings.monthly_mean_rating_per_movie, ratings_sql.MONTHLY_MEAN_RATING_PER_MOVIE_SQL),
     (ratings.daily_movie_ratings_rolling_7day, ratings_sql.DAILY_MOVIE_RATINGS_ROLLING_7DAY_SQL),
     (ratings.top_movies_by_mean_rating, ratings_sql.TOP_MOVIES_BY_MEAN_RATING_SQL),
