@@ -8,9 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table stored as '<data_dir>/<name>.parquet'."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A table stored as '<data_dir>/<name>.parquet'.
+
+    With spread, a table whose scan yields fewer partitions than the
+    cluster has cores (a single file with one row group, say) is dealt
+    round-robin over that many partitions, so the parsing that follows runs
+    on every core. A large input already arrives in many partitions and is
+    left as it is, so no shuffle is added where it would cost.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
