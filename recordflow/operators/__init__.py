@@ -1,12 +1,13 @@
 """Composable DataFrame operators."""
 
 from recordflow.operators.aggregates import group_values, mean_by_key, mean_state, merge_means, sum_by_key
-from recordflow.operators.ingest import Field, Parsed, ingest_delimited
+from recordflow.operators.ingest import Field, Parsed, ingest_delimited, ingest_where
 from recordflow.operators.joins import (
     anti_join,
     bounded_broadcast,
     cogroup,
     enrich,
+    enrich_aggregate,
     flag_membership,
     inner_join,
     left_join,
@@ -20,6 +21,7 @@ from recordflow.operators.relational import (
     conform,
     count_rows,
     distinct_rows,
+    drop_header,
     filter_equals,
     key_by,
     key_value,
@@ -39,8 +41,8 @@ from recordflow.operators.user_functions import (
 
 __all__ = [
     "Field", "Parsed", "anti_join", "bounded_broadcast", "cogroup", "combine_by_key", "conform",
-    "count_rows", "distinct_rows", "enrich", "filter_equals", "flag_membership", "flat_map",
-    "group_values", "ingest_delimited", "inner_join", "key_by", "key_value", "left_join",
+    "count_rows", "distinct_rows", "drop_header", "enrich", "enrich_aggregate", "filter_equals", "flag_membership", "flat_map",
+    "group_values", "ingest_delimited", "ingest_where", "inner_join", "key_by", "key_value", "left_join",
     "lookup_strict", "lookup_table", "map_cogroups", "map_column", "map_groups", "map_with_resource",
     "mean_by_key", "mean_state", "merge_means", "one_value_per_key", "project_as_text", "recode",
     "right_join", "route", "semi_join", "sum_by_key", "union_all",

@@ -138,3 +138,25 @@ def ingest_delimited(
     typed_cols = [f.name for f in layout] + [c for c in keep if c != value]
     raw_cols = [value] + [c for c in keep if c != value]
     return Parsed(checked=checked, typed=typed_cols, raw=raw_cols)
+
+
+def ingest_where(
+    lines: DataFrame,
+    sep: str,
+    select_position: int,
+    select_value: str,
+    layout: Sequence[Field],
+    min_fields: int,
+    value: str = "value",
+) -> Parsed:
+    """Select lines by one raw field, then type only the selected ones.
+
+    Lines with fewer than min_fields fields or whose raw field at
+    select_position differs from select_value are skipped (headers included)
+    and never checked. Selected lines that do not type go to the quarantine.
+    The selection is a plain filter on the raw text, so it is applied before
+    any cast can see an unselected line.
+    """
+    arr = fields(strip_cr(F.col(value)), sep)
+    selected = lines.where((F.size(arr) >= min_fields) & (F.get(arr, select_position - 1) == F.lit(select_value)))
+    return ingest_delimited(selected, sep, layout, min_fields, value=value)

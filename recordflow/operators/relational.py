@@ -82,3 +82,8 @@ def conform(df: DataFrame, schema: Sequence[tuple[str, str]], required: Sequence
 def null_rows(df: DataFrame, columns: Sequence[str]) -> Column:
     """True when any of the columns is null."""
     return functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
+def drop_header(lines: DataFrame, header: str, column: str = "value") -> DataFrame:
+    """Drop every line exactly equal to the header, wherever it occurs."""
+    return lines.where(F.col(column) != F.lit(header))

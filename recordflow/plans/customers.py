@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.parse import to_bigint
-from recordflow.functions.text import export_delimited, fields, strip_cr
-from recordflow.operators.relational import filter_equals, route
+from recordflow.functions.text import export_delimited
+from recordflow.operators.ingest import Field, ingest_where
+from recordflow.operators.relational import drop_header, filter_equals, route
 from recordflow.plans.layouts import CUSTOMER_DISPLAY_HEADER, CUSTOMER_HEADER, parse_customers
 from recordflow.sources.readers import read_table
 from recordflow.sources.writers import write_lines, write_lines_with_header, write_routed
@@ -59,19 +59,9 @@ def select_city_before_typing(lines: DataFrame, city: str = "Los Angeles"):
     Returns (typed, quarantine): selected lines whose id is not an integer go
     to the quarantine; unselected lines (headers included) are skipped.
     """
-    arr = fields(strip_cr("value"), ",")
-    selected = lines.where((F.size(arr) >= 4) & (F.get(arr, 3) == F.lit(city)))
-    arr = fields(strip_cr("value"), ",")
-    typed = selected.select(
-        to_bigint(F.get(arr, 0)).alias("id"),
-        F.get(arr, 1).alias("name"),
-        F.get(arr, 2).alias("last_name"),
-        F.get(arr, 3).alias("city"),
-        "value",
-    )
-    good = typed.where(F.col("id").isNotNull()).select(*CUSTOMER_COLUMNS)
-    bad = typed.where(F.col("id").isNull()).select("value")
-    return good, bad
+    layout = [Field("id", 1, "bigint"), Field("name", 2), Field("last_name", 3), Field("city", 4)]
+    parsed = ingest_where(lines.select("value"), ",", 4, city, layout, 4)
+    return parsed.valid.select(*CUSTOMER_COLUMNS), parsed.quarantine.select("value")
 
 
 def customers_in_city_with_header(spark: SparkSession, data_dir: str, city: str = "Los Angeles") -> DataFrame:
@@ -93,13 +83,13 @@ def write_customers_in_city_with_header(spark: SparkSession, data_dir: str, out_
 
 def merge_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header line, then every line of every file that is not exactly the header."""
-    lines = _lines(spark, data_dir).select("value").where(F.col("value") != F.lit(CUSTOMER_HEADER))
+    lines = drop_header(_lines(spark, data_dir).select("value"), CUSTOMER_HEADER)
     head = spark.createDataFrame([(CUSTOMER_HEADER,)], "value string")
     return head.union(lines)
 
 
 def write_merged_customer_files(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    lines = _lines(spark, data_dir).select("value").where(F.col("value") != F.lit(CUSTOMER_HEADER))
+    lines = drop_header(_lines(spark, data_dir).select("value"), CUSTOMER_HEADER)
     write_lines_with_header(lines, CUSTOMER_HEADER, out_path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.parse import utc_date
 from recordflow.functions.text import utf16_length
 from recordflow.operators.aggregates import mean_state, merge_means
-from recordflow.operators.joins import bounded_broadcast, enrich, one_value_per_key
+from recordflow.operators.joins import bounded_broadcast, enrich, enrich_aggregate, one_value_per_key
 from recordflow.plans.layouts import RATING_HEADER, parse_catalog, parse_catalog_genres, parse_ratings
 from recordflow.sources.readers import read_table
 from recordflow.sources.writers import preview
@@ -112,9 +112,9 @@ def mean_rating_per_movie_with_title(spark: SparkSession, data_dir: str) -> Data
     Means are aggregated first (one row per movie), then meet one title per
     movie; an empty catalog title stays empty.
     """
-    means = mean_rating_per_movie(valid_ratings(spark, data_dir))
     titles = movie_titles(valid_catalog(spark, data_dir))
-    return enrich(means, titles, "movie_id", "movie_title").select("movie_id", "movie_title", "movie_rating")
+    means = enrich_aggregate(valid_ratings(spark, data_dir), titles, "movie_id", "movie_title", "rating", "movie_rating")
+    return means.select("movie_id", "movie_title", "movie_rating")
 
 
 def mean_rating_per_movie_strict_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,3 +172,29 @@ def test_map_groups_and_cogroups(spark):
 
     out = map_cogroups(a, b, "k", both, "k long, nl long, nr long")
     assert rows(out) == [(1, 2, 1), (2, 1, 0), (3, 0, 1)]
+
+
+def test_drop_header_anywhere(spark):
+    from recordflow.operators import drop_header
+
+    df = spark.createDataFrame([("H",), ("a",), ("H",), ("H\r",)], "value string")
+    assert [r.value for r in drop_header(df, "H").collect()] == ["a", "H\r"]
+
+
+def test_ingest_where_types_only_selected_lines(spark):
+    from recordflow.operators import Field, ingest_where
+
+    # Made-up lines: the header and unselected bad ids must never be checked.
+    lines = ["Id,Name,LastName,City", "1,A,B,LA", "x,C,D,LA", "y,E,F,SF", "2,G,H"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    parsed = ingest_where(df, ",", 4, "LA", [Field("id", 1, "bigint"), Field("city", 4)], 4)
+    assert rows(parsed.valid) == [(1, "LA")]
+    assert [r.value for r in parsed.quarantine.collect()] == ["x,C,D,LA"]
+
+
+def test_enrich_aggregate_means_then_lookup(spark):
+    from recordflow.operators import enrich_aggregate
+
+    facts = spark.createDataFrame([(1, 4), (1, 2), (2, 5)], "k long, r int")
+    dim = spark.createDataFrame([(1, "one")], "k long, t string")
+    assert rows(enrich_aggregate(facts, dim, "k", "t", "r", "m"), "k", "t", "m") == [(1, "one", 3.0), (2, "N/A", 5.0)]
