@@ -5,8 +5,10 @@ any point and restarted any number of times without losing or repeating rows.
 """
 
 from recordflow.streaming.jobs import (
+    read_hourly_rating_counts,
     read_sink,
     read_versioned,
+    stream_hourly_rating_counts,
     stream_ingest_ratings,
     stream_mean_rating_per_movie,
     stream_order_totals,
@@ -14,8 +16,10 @@ from recordflow.streaming.jobs import (
 )
 
 __all__ = [
+    "read_hourly_rating_counts",
     "read_sink",
     "read_versioned",
+    "stream_hourly_rating_counts",
     "stream_ingest_ratings",
     "stream_mean_rating_per_movie",
     "stream_order_totals",

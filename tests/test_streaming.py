@@ -55,3 +55,26 @@ def test_running_means_and_totals_equal_batch_after_restart(spark, tmp_out):
     want = rows(expected.groupBy("customer_id").agg({"amount": "sum", "*": "count"}))
     assert rows(read_versioned(spark, totals), "customer_id", "total_amount", "order_count") == want
     assert want[1] == ("100001", 2147483657, 3)
+
+
+def test_hourly_counts_stream_equals_batch_rule(spark, tmp_out):
+    import datetime as dt
+
+    from recordflow.plans.ratings import hourly_rating_counts_event_time
+    from recordflow.streaming import read_hourly_rating_counts, stream_hourly_rating_counts
+
+    folder, landing, table, ckpt = (os.path.join(tmp_out, n) for n in ("data", "landing", "table", "ckpt"))
+    base = 1736510400  # 2025-01-10T12:00:00Z
+    rows_ = []
+    for i in range(40):
+        arrived = dt.datetime(2025, 1, 10, 12) + dt.timedelta(hours=i)
+        rows_.append((f"{i}\t7\t{i % 5 + 1}\t{base + i * 3600 - 60}", arrived, "d"))
+        rows_.append((f"{i}\t8\t3\t{base + i * 3600 - 3 * 86400}", arrived, "d"))  # over 48 hours late
+    df = spark.createDataFrame(rows_, "value string, arrived_at timestamp, source_file string")
+    df.write.parquet(os.path.join(folder, "rating_feed.parquet"))
+    for lo in range(0, 80, 20):
+        spark.createDataFrame(rows_[lo : lo + 20], df.schema).coalesce(1).write.mode("append").parquet(landing)
+        stream_hourly_rating_counts(spark, landing, table, ckpt)
+    got = rows(read_hourly_rating_counts(spark, table))
+    assert got == rows(hourly_rating_counts_event_time(spark, folder))
+    assert sum(r[2] for r in got) == 40
