@@ -19,8 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            parts = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+            return df
+        if parts < cores:
             df = df.repartition(cores)
     return df
 

@@ -13,7 +13,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     The folder is the one the session names in 'spark.checkpoint.dir'; each
     call returns a new sub-path, so concurrent jobs never share files.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        base = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        base = None
+    base = base or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
     return f"{base.rstrip('/')}/recordflow/{name}-{uuid.uuid4().hex}"

@@ -191,3 +191,26 @@ def test_read_lines(spark, tmp_out):
         f.write("a\r\nb\n\nc")
     # The line reader ends lines at LF, CR or CRLF, so no CR is left behind.
     assert [r.value for r in read_lines(spark, p).collect()] == ["a", "b", "", "c"]
+
+
+def test_missing_stored_column_reads_as_null_and_is_quarantined(spark, tmp_out):
+    folder = os.path.join(tmp_out, "missing")
+    # Stored sessions written without the Sex column, as an older writer would.
+    older = spark.createDataFrame(
+        [("1", "7", "Al", "42", 5, "2025-01-01T00:00:00Z")],
+        "SessionId string, UserId string, UserName string, VideoId string, Duration int, StartedTime string",
+    )
+    _write_table(spark, folder, "stored_sessions", older)
+    assert sessions.parquet_sessions_to_text(spark, folder).count() == 0
+    report = {r.column_name: (r.null_count, r.row_count) for r in sessions.stored_sessions_null_report(spark, folder).collect()}
+    assert report["Sex"] == (1, 1) and report["SessionId"] == (0, 1)
+
+
+def test_declared_schema_scan_pushes_filters(spark, tmp_out):
+    from recordflow.sources import read_parquet
+
+    path = os.path.join(tmp_out, "p.parquet")
+    spark.createDataFrame([(1, "a")], "k long, v string").write.parquet(path)
+    df = read_parquet(spark, path, "k long, v string").where(F.col("k") == 1).select("v")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(k), EqualTo(k,1)]" in plan
