@@ -196,3 +196,19 @@ def order_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checked = parse_order_amounts(_orders(spark, data_dir)).checked
     return checked.groupBy(F.col("status").alias("outcome")).agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def object_store_order_lines(spark: SparkSession, location: str, preview_rows: int = 20, conf_prefix: str = "recordflow.objectstore.") -> DataFrame:
+    """Order lines read from text objects under an object-store location.
+
+    Credentials and region come from session configuration and are never
+    printed; a bounded preview of the lines is shown before the lines are
+    returned.
+    """
+    from recordflow.sources.readers import read_object_store
+    from recordflow.sources.writers import show_preview
+
+    lines = read_object_store(spark, location, conf_prefix)
+    if preview_rows:
+        show_preview(lines, preview_rows)
+    return lines
