@@ -577,4 +577,25 @@ def mean_rating_per_genre_month(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and catalog genre: ratings, mean, and the mean's lift over the user's overall mean.
+
+    Lines are reduced to (sum, count) per user and movie before they meet the
+    (movie, genre) pairs, which are broadcast when their size is proven
+    small; a rating counts once in every genre of its movie.
+    """
+    per_pair = valid_ratings(spark, data_dir).groupBy("user_id", "movie_id").agg(
+        F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
+    )
+    overall = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("_user_mean"))
+    genres = bounded_broadcast(parse_catalog_genres(_catalog_lines(spark, data_dir)).distinct())
+    by_genre = per_pair.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+        F.sum("c").alias("rating_count"), (F.sum("s") / F.sum("c")).alias("mean_rating")
+    )
+    return by_genre.join(overall, "user_id").select(
+        "user_id", "genre", "rating_count", "mean_rating", (F.col("mean_rating") - F.col("_user_mean")).alias("affinity")
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["RATING_HEADER"]

@@ -196,3 +196,21 @@ movie_genres AS (
 SELECT mg.genre, CAST(date_trunc('month', timezone('UTC', r.rated_at)) AS DATE) AS month,
   count(*) AS rating_count, avg(r.rating) AS mean_rating
 FROM ratings r JOIN movie_genres mg USING (movie_id) WHERE r.rated_at IS NOT NULL GROUP BY 1, 2"""
+
+USER_GENRE_AFFINITY_SQL = _RC + """
+, genre_names AS (
+  SELECT * FROM (VALUES (1, 'unknown'), (2, 'action'), (3, 'adventure'), (4, 'animation'), (5, 'children'),
+    (6, 'comedy'), (7, 'crime'), (8, 'documentary'), (9, 'drama'), (10, 'fantasy'), (11, 'noir'),
+    (12, 'horror'), (13, 'musical'), (14, 'mystery'), (15, 'romance'), (16, 'sci-fi'), (17, 'thriller'),
+    (18, 'war'), (19, 'western')) AS g(i, genre)
+),
+movie_genres AS (
+  SELECT DISTINCT c.movie_id, g.genre FROM catalog c JOIN genre_names g ON len(c.a) >= 24 AND c.a[5 + g.i] = '1'
+),
+user_means AS (SELECT user_id, avg(rating) AS user_mean FROM ratings GROUP BY user_id),
+by_genre AS (
+  SELECT r.user_id, mg.genre, count(*) AS rating_count, avg(r.rating) AS mean_rating
+  FROM ratings r JOIN movie_genres mg USING (movie_id) GROUP BY 1, 2
+)
+SELECT b.user_id, b.genre, b.rating_count, b.mean_rating, b.mean_rating - u.user_mean AS affinity
+FROM by_genre b JOIN user_means u USING (user_id)"""
