@@ -598,4 +598,27 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def movie_rating_drift(spark: SparkSession, data_dir: str, days: int = 30, min_drift: float = 1.0) -> DataFrame:
+    """Movies whose recent mean rating moved more than min_drift stars from their all-time mean.
+
+    Recent means the `days` days ending at the latest rating time in the
+    feed (a scalar subquery), so the report is reproducible on a fixed
+    input. Only timed lines count, in both means.
+    """
+    timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
+    latest = timed.select(F.max(F.unix_micros("rated_at"))).scalar()
+    recent = F.unix_micros("rated_at") > latest - F.lit(days * 86_400_000_000)
+    r = F.col("rating").cast("double")
+    stats = timed.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("all_count"),
+        F.avg(r).alias("all_mean"),
+        F.count(F.when(recent, F.lit(1))).alias("recent_count"),
+        F.avg(F.when(recent, r)).alias("recent_mean"),
+    )
+    return stats.where(F.col("recent_count") > 0).select(
+        "movie_id", "recent_count", "recent_mean", "all_count", "all_mean", (F.col("recent_mean") - F.col("all_mean")).alias("drift")
+    ).where(F.abs(F.col("drift")) > min_drift)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["RATING_HEADER"]

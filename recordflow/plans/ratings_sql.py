@@ -214,3 +214,15 @@ by_genre AS (
 )
 SELECT b.user_id, b.genre, b.rating_count, b.mean_rating, b.mean_rating - u.user_mean AS affinity
 FROM by_genre b JOIN user_means u USING (user_id)"""
+
+MOVIE_RATING_DRIFT_SQL = _R + """
+, timed AS (SELECT * FROM ratings WHERE rated_at IS NOT NULL),
+t AS (SELECT max(epoch_us(rated_at)) AS latest FROM timed),
+stats AS (
+  SELECT movie_id, count(*) AS all_count, avg(rating) AS all_mean,
+    count(*) FILTER (WHERE epoch_us(rated_at) > (SELECT latest FROM t) - 2592000000000) AS recent_count,
+    avg(rating) FILTER (WHERE epoch_us(rated_at) > (SELECT latest FROM t) - 2592000000000) AS recent_mean
+  FROM timed GROUP BY movie_id
+)
+SELECT movie_id, recent_count, recent_mean, all_count, all_mean, recent_mean - all_mean AS drift
+FROM stats WHERE recent_count > 0 AND abs(recent_mean - all_mean) > 1.0"""

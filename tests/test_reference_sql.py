@@ -56,6 +56,7 @@ CASES = [
     (ratings.catalog_quarantine_lines, ratings_sql.CATALOG_QUARANTINE_LINES_SQL),
     (ratings.mean_rating_per_genre_month, ratings_sql.MEAN_RATING_PER_GENRE_MONTH_SQL),
     (ratings.user_genre_affinity, ratings_sql.USER_GENRE_AFFINITY_SQL),
+    (ratings.movie_rating_drift, ratings_sql.MOVIE_RATING_DRIFT_SQL),
     (sessions.watch_time_per_day, sessions_sql.WATCH_TIME_PER_DAY_SQL),
     (orders.order_lines_quality_report, orders_sql.ORDER_LINES_QUALITY_REPORT_SQL),
     (ratings.monthly_mean_rating_per_movie, ratings_sql.MONTHLY_MEAN_RATING_PER_MOVIE_SQL),
