@@ -7,6 +7,8 @@ files may carry newer versions of a customer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,7 +180,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+def _committed_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(version, folder) of every committed version, oldest first."""
     fs, root = _fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -186,7 +189,7 @@ def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-            out.append(int(name[2:]))
+            out.append((int(name[2:].split("-")[0]), f"{table_path}/{name}"))
     return sorted(out)
 
 
@@ -195,7 +198,7 @@ def read_customer_table(spark: SparkSession, table_path: str) -> DataFrame | Non
     versions = _committed_versions(spark, table_path)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_path}/v={versions[-1]}/table")
+    return spark.read.parquet(f"{versions[-1][1]}/table")
 
 
 def upsert_customer_files(
@@ -207,8 +210,9 @@ def upsert_customer_files(
     the current table and keeps, per id, the version from the greatest file
     (a new id is inserted, a known id takes the newer version). A commit
     writes '<table_path>/v=<n>/table' and the cumulative list of applied files
-    '<table_path>/v=<n>/files', then marks the version committed; readers only
-    see committed versions. A stop at any point loses at most the commit in
+    '<table_path>/v=<n>-<token>/files' into a fresh folder, then marks the
+    version committed; readers only see committed versions, and nothing is
+    overwritten or deleted. A stop at any point loses at most the commit in
     progress, and a rerun skips files already applied, so applying a file
     twice changes nothing. Only file names reach the driver, never rows.
     max_commits stops early, as a scheduled run would.
@@ -216,7 +220,7 @@ def upsert_customer_files(
     versions = _committed_versions(spark, table_path)
     current = versions[-1] if versions else None
     applied = (
-        spark.read.text(f"{table_path}/v={current}/files").withColumnRenamed("value", "source_file")
+        spark.read.text(f"{current[1]}/files").withColumnRenamed("value", "source_file")
         if current is not None
         else spark.createDataFrame([], "source_file string")
     )
@@ -229,20 +233,20 @@ def upsert_customer_files(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[start : start + step]
-        fresh = typed_customers(lines.where(F.col("source_file").isin(chunk)))
-        fresh = fresh.select(*CUSTOMER_COLUMNS, "source_file")
+        chunk_df = spark.createDataFrame([(f,) for f in chunk], "source_file string")
+        fresh = typed_customers(lines.where(F.col("source_file").isin(chunk))).select(*CUSTOMER_COLUMNS, "source_file")
+        files = chunk_df
         if current is not None:
-            fresh = fresh.unionByName(spark.read.parquet(f"{table_path}/v={current}/table"))
-            files = applied.unionByName(spark.createDataFrame([(f,) for f in chunk], "source_file string"))
-        else:
-            files = spark.createDataFrame([(f,) for f in chunk], "source_file string")
-        nxt = 0 if current is None else current + 1
-        latest_versions(fresh).write.mode("overwrite").parquet(f"{table_path}/v={nxt}/table")
-        files.select(F.col("source_file").alias("value")).write.mode("overwrite").text(f"{table_path}/v={nxt}/files")
-        fs, marker = _fs(spark, f"{table_path}/v={nxt}/_COMMITTED")
-        fs.create(marker, True).close()
-        current = nxt
-        applied = spark.read.text(f"{table_path}/v={current}/files").withColumnRenamed("value", "source_file")
+            fresh = fresh.unionByName(spark.read.parquet(f"{current[1]}/table"))
+            files = applied.unionByName(chunk_df)
+        nxt = 0 if current is None else current[0] + 1
+        folder = f"{table_path}/v={nxt}-{uuid.uuid4().hex[:12]}"
+        latest_versions(fresh).write.parquet(f"{folder}/table")
+        files.select(F.col("source_file").alias("value")).write.text(f"{folder}/files")
+        fs, marker = _fs(spark, f"{folder}/_COMMITTED")
+        fs.create(marker, False).close()
+        current = (nxt, folder)
+        applied = spark.read.text(f"{folder}/files").withColumnRenamed("value", "source_file")
         commits += 1
     return read_customer_table(spark, table_path)
 

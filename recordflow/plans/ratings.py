@@ -12,6 +12,8 @@ the per-movie rows meet the catalog. The hot movie thus never reaches a join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -325,7 +327,8 @@ def write_latest_ratings(spark: SparkSession, data_dir: str, table_path: str) ->
 
     Merging takes the same maximum over the stored rows and the new lines, so
     applying the same input twice leaves the table unchanged. The new version
-    is written beside the old one and becomes current when complete.
+    is written into a fresh folder beside the old one and becomes current
+    when complete; nothing is overwritten.
     """
     fresh = valid_ratings(spark, data_dir).select("user_id", "movie_id", "rating", "rated_at", "arrived_at")
     jvm = spark._jvm
@@ -337,13 +340,14 @@ def write_latest_ratings(spark: SparkSession, data_dir: str, table_path: str) ->
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
+                versions.append((int(name[2:].split("-")[0]), f"{table_path}/{name}"))
     current = max(versions) if versions else None
     if current is not None:
-        fresh = fresh.unionByName(spark.read.parquet(f"{table_path}/v={current}"))
-    nxt = 0 if current is None else current + 1
-    latest_ratings(fresh).write.parquet(f"{table_path}/v={nxt}")
-    return spark.read.parquet(f"{table_path}/v={nxt}")
+        fresh = fresh.unionByName(spark.read.parquet(current[1]))
+    nxt = 0 if current is None else current[0] + 1
+    folder = f"{table_path}/v={nxt}-{uuid.uuid4().hex[:12]}"
+    latest_ratings(fresh).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def mean_rating_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ any point and restarted any number of times without losing or repeating rows.
 """
 
 from recordflow.streaming.jobs import (
+    read_batch_outputs,
     read_hourly_rating_counts,
     read_sink,
     read_versioned,
@@ -16,6 +17,7 @@ from recordflow.streaming.jobs import (
 )
 
 __all__ = [
+    "read_batch_outputs",
     "read_hourly_rating_counts",
     "read_sink",
     "read_versioned",

@@ -8,15 +8,19 @@ the batch tables). Three sink patterns give exactly-once results:
   folder only see committed files. Typed rows and the quarantine go to the
   two partitions 'outcome=valid' and 'outcome=quarantine' of one sink.
 * Stateful aggregation: running sums and counts live in the checkpointed
-  state store; each trigger writes the complete result as table version
-  'v=<batch id>', so a replayed batch rewrites the same version.
+  state store; each trigger writes the complete result as a new table
+  version 'v=<batch id>-<token>', and readers take the newest complete one.
 * Merged states: each batch's partial sums and counts are merged with the
-  previous table version into 'v=<batch id>'; a replay rebuilds that version
+  newest earlier version into a new version of its own; a replay rebuilds it
   from the same predecessor, so nothing is counted twice.
+
+No job deletes or overwrites a folder: every write attempt goes to a fresh one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,7 +108,18 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+def _new_version_path(table: str, batch_id: int) -> str:
+    """A fresh folder for one write attempt of a batch; no earlier folder is touched."""
+    return f"{table}/v={batch_id}-{uuid.uuid4().hex[:12]}"
+
+
+def _committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every complete version, oldest first.
+
+    A version is complete when its writer left '_SUCCESS'. A replayed batch
+    may leave several complete folders with the same id and the same rows;
+    any of them serves.
+    """
     fs, root = _fs_and_path(spark, table)
     if not fs.exists(root):
         return []
@@ -112,14 +127,14 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+            out.append((int(name[2:].split("-")[0]), f"{table}/{name}"))
     return sorted(out)
 
 
 def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a table written by the streaming jobs."""
     versions = _committed_versions(spark, table)
-    return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
+    return spark.read.parquet(versions[-1][1]) if versions else None
 
 
 def stream_mean_rating_per_movie(
@@ -137,7 +152,7 @@ def stream_mean_rating_per_movie(
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("movie_rating"))
-        out.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        out.write.parquet(_new_version_path(table, batch_id))
 
     writer = (
         agg.writeStream.outputMode("complete")
@@ -161,24 +176,26 @@ def stream_order_totals(
     Each batch is reduced to per-customer partial sums and counts, merged
     with the newest version written by an earlier batch, and written as
     version 'v=<batch id>'. Invalid lines of the batch go to
-    '<quarantine>/batch=<batch id>'. A replayed batch overwrites its own
-    outputs from the same predecessor, so restarts never double count.
+    '<quarantine>/batch=<batch id>-<token>'. A replayed batch writes fresh
+    folders from the same predecessor, so restarts never double count; read
+    the quarantine through read_batch_outputs, which keeps one complete
+    folder per batch.
     """
     lines = _source(spark, landing, LINE_SCHEMA, max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_order_amounts(batch)
-        parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        parsed.quarantine.write.parquet(f"{quarantine}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
         part = parsed.valid.groupBy("customer_id").agg(
             F.sum(F.col("amount").cast("bigint")).alias("total_amount"), F.count(F.lit(1)).alias("order_count")
         )
-        earlier = [v for v in _committed_versions(spark, table) if v < batch_id]
+        earlier = [path for v, path in _committed_versions(spark, table) if v < batch_id]
         if earlier:
-            prev = spark.read.parquet(f"{table}/v={earlier[-1]}")
+            prev = spark.read.parquet(earlier[-1])
             part = part.unionByName(prev).groupBy("customer_id").agg(
                 F.sum("total_amount").alias("total_amount"), F.sum("order_count").alias("order_count")
             )
-        part.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        part.write.parquet(_new_version_path(table, batch_id))
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -216,11 +233,11 @@ def stream_hourly_rating_counts(
         updated = batch.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rating_count", "rating_sum"
         )
-        earlier = [v for v in _committed_versions(spark, table) if v < batch_id]
+        earlier = [path for v, path in _committed_versions(spark, table) if v < batch_id]
         if earlier:
-            prev = spark.read.parquet(f"{table}/v={earlier[-1]}")
+            prev = spark.read.parquet(earlier[-1])
             updated = prev.join(updated.select("window_start"), "window_start", "left_anti").unionByName(updated)
-        updated.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        updated.write.parquet(_new_version_path(table, batch_id))
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_windows)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -237,3 +254,18 @@ def read_hourly_rating_counts(spark: SparkSession, table: str) -> DataFrame | No
     if df is None:
         return None
     return df.select("window_start", "window_end", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating"))
+
+
+def read_batch_outputs(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of per-batch outputs '<folder>/batch=<id>-<token>', one complete folder per batch id."""
+    fs, root = _fs_and_path(spark, folder)
+    if not fs.exists(root):
+        return None
+    chosen: dict[int, str] = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            chosen.setdefault(int(name[6:].split("-")[0]), f"{folder}/{name}")
+    if not chosen:
+        return None
+    return spark.read.parquet(*chosen.values())
