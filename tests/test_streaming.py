@@ -55,6 +55,9 @@ def test_running_means_and_totals_equal_batch_after_restart(spark, tmp_out):
     want = rows(expected.groupBy("customer_id").agg({"amount": "sum", "*": "count"}))
     assert rows(read_versioned(spark, totals), "customer_id", "total_amount", "order_count") == want
     assert want[1] == ("100001", 2147483657, 3)
+    from recordflow.streaming import read_batch_outputs
+
+    assert [r.value for r in read_batch_outputs(spark, quarantine).collect()] == ["7,1,1,x"]
 
 
 def test_hourly_counts_stream_equals_batch_rule(spark, tmp_out):
