@@ -23,6 +23,7 @@ from recordflow.operators.aggregates import mean_state, merge_means
 from recordflow.operators.joins import bounded_broadcast, enrich, enrich_aggregate, one_value_per_key
 from recordflow.plans.layouts import RATING_HEADER, parse_catalog, parse_catalog_genres, parse_ratings
 from recordflow.sources.readers import read_table
+from recordflow.sources.storage import materialize
 from recordflow.sources.writers import preview
 
 
@@ -411,9 +412,9 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
     bucket matching its two blocks. A heavy user's pairs are thereby spread
     over many bounded tasks instead of one group; all pairs still count.
     """
-    # The distinct (user, movie) set feeds four branches below; a reliable
-    # checkpoint in the cluster's checkpoint folder computes it once.
-    rated = valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct().checkpoint()
+    # The distinct (user, movie) set feeds four branches below; it is written
+    # once to the cluster's checkpoint folder and read back.
+    rated = materialize(valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct(), "rated_pairs")
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
     with_block = rated.join(per_user.select("user_id", blocks.alias("_k")), "user_id").withColumn(
@@ -498,13 +499,13 @@ def activity_sessions(timed: DataFrame, gap_seconds: int = 1800, slices: int | N
     first row of a piece opens a session when the previous piece of that
     user ended more than the gap before it. Session numbers are offsets from
     those summaries plus running counts inside the piece. The sliced rows are
-    checkpointed so every branch sees the same slices.
+    written once and read back, so every branch sees the same slices.
     """
     spark = timed.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gap = gap_seconds * 1_000_000
     rows_ = timed.select("user_id", "movie_id", "rated_at", F.unix_micros("rated_at").alias("_t"))
-    sliced = rows_.repartitionByRange(n, "user_id", "_t").withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = materialize(rows_.repartitionByRange(n, "user_id", "_t").withColumn("_slice", F.spark_partition_id()), "rating_slices")
     w = Window.partitionBy("_slice", "user_id").orderBy("_t")
     prev = F.lag("_t").over(w)
     flagged = sliced.withColumn("_gap", F.when(prev.isNotNull() & (F.col("_t") - prev > gap), 1).otherwise(0))

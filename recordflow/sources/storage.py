@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -21,3 +21,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
     return f"{base.rstrip('/')}/recordflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a reused intermediate result once and read it back, cutting its lineage.
+
+    The table goes to a fresh folder under the session's shared checkpoint
+    folder, so every executor can read it and a lost executor costs no
+    recomputation. Columnar files are cheaper to write and scan than a
+    row-serialised checkpoint.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
