@@ -11,25 +11,35 @@ from pyspark.sql.types import StructType
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """A table stored as '<data_dir>/<name>.parquet'.
 
-    With spread, a table whose scan yields fewer partitions than the
-    cluster has cores (a single file with one row group, say) is dealt
-    round-robin over that many partitions, so the parsing that follows runs
-    on every core. A large input already arrives in many partitions and is
-    left as it is, so no shuffle is added where it would cost.
+    With spread, a table whose scan yields fewer partitions than its size
+    warrants (a single file with one row group, say) is dealt round-robin
+    over more partitions, so the parsing that follows runs on more cores:
+    one partition per SPREAD_BYTES of stored input, at most one per core.
+    A large input already arrives in many partitions and a small one is not
+    worth splitting; both are left as they are, so no shuffle is added
+    where it would not pay.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if spread:
         try:
             cores = spark.sparkContext.defaultParallelism
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+            size = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
             parts = df.rdd.getNumPartitions()
         except Exception:
             # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
             return df
-        if parts < cores:
-            df = df.repartition(cores)
+        target = min(cores, max(1, size // SPREAD_BYTES))
+        if parts < target:
+            df = df.repartition(target)
     return df
 
 
+# Stored bytes of raw lines per parsing task when a scan is spread.
+SPREAD_BYTES = 1 << 20
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Parquet scan, optionally against a declared schema.
 
