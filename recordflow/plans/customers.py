@@ -17,7 +17,7 @@ from recordflow.operators.ingest import Field, ingest_where
 from recordflow.operators.relational import drop_header, filter_equals, route
 from recordflow.plans.layouts import CUSTOMER_DISPLAY_HEADER, CUSTOMER_HEADER, parse_customers
 from recordflow.sources.readers import read_table
-from recordflow.sources.writers import write_lines, write_lines_with_header, write_routed
+from recordflow.sources.writers import header_row, write_lines, write_lines_with_header, write_routed
 
 CUSTOMER_COLUMNS = ["id", "name", "last_name", "city"]
 
@@ -73,7 +73,7 @@ def customers_in_city_with_header(spark: SparkSession, data_dir: str, city: str
     it in the first part file.
     """
     good, _ = select_city_before_typing(_lines(spark, data_dir), city)
-    head = spark.createDataFrame([(CUSTOMER_DISPLAY_HEADER,)], "value string")
+    head = header_row(spark, CUSTOMER_DISPLAY_HEADER)
     return head.union(customer_text(good))
 
 
@@ -86,7 +86,7 @@ def write_customers_in_city_with_header(spark: SparkSession, data_dir: str, out_
 def merge_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header line, then every line of every file that is not exactly the header."""
     lines = drop_header(_lines(spark, data_dir).select("value"), CUSTOMER_HEADER)
-    head = spark.createDataFrame([(CUSTOMER_HEADER,)], "value string")
+    head = header_row(spark, CUSTOMER_HEADER)
     return head.union(lines)
 
 

@@ -25,11 +25,15 @@ def write_lines_with_header(df: DataFrame, header: str, path: str, column: str =
     parallel. Read in file-name order, the output starts with the header,
     also when the data is empty.
     """
-    spark = df.sparkSession
-    head = spark.createDataFrame([(header,)], "value string")
+    head = header_row(df.sparkSession, header)
     head.union(df.select(F.col(column).alias("value"))).write.mode(mode).text(path)
 
 
+def header_row(spark, header: str) -> DataFrame:
+    """A one-partition, one-row 'value' table, to be placed first in a union."""
+    return spark.createDataFrame([(header,)], "value string").coalesce(1)
+
+
 def write_parquet(df: DataFrame, path: str, shards: int | None = None, mode: str = "error", partition_by: list[str] | None = None) -> None:
     """Write columnar files, optionally as a fixed number of shards."""
     out = df.repartition(shards) if shards is not None else df
