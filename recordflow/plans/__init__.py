@@ -2,4 +2,16 @@
 
 Each job function takes a Spark session and the folder holding the input
 tables, and returns a lazy DataFrame; writer functions persist results.
+
+* ratings: rating feed and movie catalog (ingest, means and titles, reports,
+  upserts, pair counts, sessions, sketches)
+* customers: customer files (ingest, selection, merge, routing, snapshot, upsert)
+* orders: order, user and return lines (totals, groups, joins, key checks)
+* sessions: session log and stored sessions (recoding, conversion, reports)
+* products: the operational product table (extract, counts, snapshot)
+* text_lines: line-level upper-casing and length keys
+* recommend: rating model and recommendations
+* external_lookup: title lookups from a key-value store, read per batch
+* layouts: raw record layouts and their parsers
+* *_sql: DuckDB reference SQL for the jobs' own tests
 """

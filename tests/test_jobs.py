@@ -214,3 +214,8 @@ def test_declared_schema_scan_pushes_filters(spark, tmp_out):
     df = read_parquet(spark, path, "k long, v string").where(F.col("k") == 1).select("v")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(k), EqualTo(k,1)]" in plan
+
+
+def test_customer_quarantine_keeps_bad_lines_not_headers(spark, tables):
+    bad = rows(customers.customer_quarantine(spark, tables), "value", "reason")
+    assert bad == [("x,Bad,Id,Los Angeles", "invalid")]
