@@ -219,3 +219,25 @@ def test_declared_schema_scan_pushes_filters(spark, tmp_out):
 def test_customer_quarantine_keeps_bad_lines_not_headers(spark, tables):
     bad = rows(customers.customer_quarantine(spark, tables), "value", "reason")
     assert bad == [("x,Bad,Id,Los Angeles", "invalid")]
+
+
+def test_writer_jobs(spark, tables, tmp_out):
+    totals, tq = os.path.join(tmp_out, "totals"), os.path.join(tmp_out, "totals_bad")
+    orders.write_order_totals(spark, tables, totals, tq)
+    lines = sorted(r.value for r in spark.read.text(totals).collect())
+    assert "1001, 600" in lines and len(lines) == 5
+    assert [r.value for r in spark.read.text(tq).collect()] == ["1003,1,1,n/a"]
+
+    kept, kq = os.path.join(tmp_out, "kept"), os.path.join(tmp_out, "kept_bad")
+    orders.write_orders_without_returns(spark, tables, kept, kq)
+    assert "1001,1,1,300" in [r.value for r in spark.read.text(kept).collect()]
+    assert [r.value for r in spark.read.text(kq).collect()] == ["x1,2,2,7"]
+
+    good, bad = ratings.write_ingested_ratings(spark, tables, os.path.join(tmp_out, "ratings"))
+    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == 8
+
+    merged = os.path.join(tmp_out, "merged")
+    customers.write_merged_customer_files(spark, tables, merged)
+    parts = sorted(glob.glob(merged + "/part-*"))
+    text = [ln for p in parts for ln in open(p, encoding="utf-8").read().splitlines()]
+    assert text[0] == "Id,Name,LastName,City" and text.count("Id,Name,LastName,City") == 1 and len(text) == 6
