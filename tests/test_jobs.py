@@ -241,3 +241,15 @@ def test_writer_jobs(spark, tables, tmp_out):
     parts = sorted(glob.glob(merged + "/part-*"))
     text = [ln for p in parts for ln in open(p, encoding="utf-8").read().splitlines()]
     assert text[0] == "Id,Name,LastName,City" and text.count("Id,Name,LastName,City") == 1 and len(text) == 6
+
+
+def test_text_files_through_line_reader_and_ingest(spark, tmp_out):
+    from recordflow.plans.layouts import parse_customers
+
+    # Made-up customer file with a header, CRLF line ends and one bad id.
+    path = os.path.join(tmp_out, "customers.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("Id,Name,LastName,City\r\n1001,Ann,Lee,Los Angeles\r\n10x2,Bo,Li,Reno\r\n1003,Cy,Ko,Zürich\r\n")
+    parsed = parse_customers(read_lines(spark, path))
+    assert rows(parsed.valid) == [(1001, "Ann", "Lee", "Los Angeles"), (1003, "Cy", "Ko", "Zürich")]
+    assert rows(parsed.quarantine, "value", "reason") == sorted([("Id,Name,LastName,City", "header"), ("10x2,Bo,Li,Reno", "invalid")])
