@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import contamination, near_duplicates, passages, segmentation, toxicity
+from recordflow.llm import contamination, language_model, near_duplicates, passages, segmentation, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,14 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: two distinct sampled segmentations of its text into vocabulary pieces."""
     return segmentation.sample_segmentations(table(spark, folder, "documents"), vocabulary_file(), samples=2)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by integer inner product."""
+    return vector_search.best_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5).select("query_id", "rank", "vec_id", "score")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log10 probability of its text under the class-based model and a unigram model."""
+    scored = language_model.score_texts(table(spark, folder, "documents"), ~held_out(10))
+    return scored.withColumn("held_out", held_out(10)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

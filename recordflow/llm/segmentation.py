@@ -23,6 +23,8 @@ from recordflow.llm.texts import filled, steps
 SPACE = 0x2581  # stands for a space in pieces
 LITERAL = 0x110000  # the same sign in a text, which no piece may stand for
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Bytes of text whose lattice is in memory at once; a character takes about a hundred bytes.
+STEP_BYTES = 1 << 20
 
 
 class Vocabulary:
@@ -350,7 +352,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, sha
     def encode(batches):
         vocabulary = shared.value
         for batch in batches:
-            for step in steps(batch, "text"):
+            for step in steps(batch, "text", STEP_BYTES):
                 texts = filled(step.column("text"))
                 n = len(texts)
                 split = pc.split_pattern(texts, " ")
