@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import contamination, language_model, near_duplicates, passages, segmentation, toxicity, vector_search
+from recordflow.llm import contamination, language_model, near_duplicates, passages, quality, segmentation, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: log10 probability of its text under the class-based model and a unigram model."""
     scored = language_model.score_texts(table(spark, folder, "documents"), ~held_out(10))
     return scored.withColumn("held_out", held_out(10)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it was held out, its quality from 0 to 1, and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents")
+    marked = docs.where(~held_out(5)).join(table(spark, folder, "labels").select("doc_id", F.col("quality")), "doc_id")
+    scored = quality.score_quality(docs, quality.fit(docs, marked), "score", ["doc_id"])
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
