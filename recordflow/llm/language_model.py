@@ -22,6 +22,8 @@ from recordflow.sources.storage import materialize
 
 END = "\n"  # the token that ends a text; words hold no white space
 SMALL = 0.1
+# Bytes of text that share one list of distinct words.
+STEP_BYTES = 16 << 20
 
 
 @dataclass
@@ -48,7 +50,7 @@ def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
         size = len(units.names) + 1
         end = units.names[END]
         for batch in batches:
-            for step in steps(batch, "text"):
+            for step in steps(batch, "text", STEP_BYTES):
                 found, counts = words(pc.ascii_lower(filled(step.column("text"))))
                 coded = found.dictionary_encode()
                 own = units.of(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
@@ -130,7 +132,7 @@ def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int) -> np.nd
     return of, bigrams
 
 
-def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5, rounds: int = 8, key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 1e-4, rounds: int = 8, key: str = "doc_id") -> DataFrame:
     """Log10 probabilities of every whole text under a model learned from the rows where 'learns' holds.
 
     Texts are lower-cased (A-Z) and split at white space; one end follows the
@@ -146,7 +148,7 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
         """Texts as places in their step's list of words, then that list with its counts."""
         schema = ["step", "key", "words", "place", "word", "n"]
         for batch in batches:
-            for step in steps(batch, "text"):
+            for step in steps(batch, "text", STEP_BYTES):
                 found, counts = words(pc.ascii_lower(filled(step.column("text"))))
                 coded = pa.concat_arrays([found, pa.array([END])]).dictionary_encode()
                 place, rows = coded.indices.to_numpy()[:-1], len(coded.dictionary)
@@ -192,15 +194,20 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
     moves = np.log10((bigrams + 10 * own_share) / (bigrams.sum(1, keepdims=True) + 10))
     shared = docs.sparkSession.sparkContext.broadcast((units, of, held, moves))
 
+    def classify(batches):
+        units, of, _, _ = shared.value
+        for batch in batches:
+            own = of[units.of(batch.column("word").to_pylist())].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.select(["step", "place", "c"]).columns, pa.array(own)], names=["step", "place", "c", "class"])
+
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        units, of, held, moves = shared.value
+        _, _, held, moves = shared.value
         order = np.argsort(known["place"].to_numpy())
         c = known["c"].to_numpy()[order].astype(float)
-        names = known["word"].take(pa.array(order)).to_pylist()
-        own = of[units.of(names)]
+        own = known["class"].to_numpy()[order]
         base = np.log10((c + SMALL) / (tokens + SMALL * (distinct + 1)))
         emit = np.log10((c + SMALL) / (held[own, 0] + SMALL * (held[own, 1] + 1)))
-        end = names.index(END)
+        end = len(own) - 1  # every step lists the end last
         lists = texts["words"].combine_chunks()
         lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
         n = np.diff(lists.offsets.to_numpy())
@@ -213,7 +220,8 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
             "base_score": sums(base[line], n), "score": total,
         })
 
-    looked_up = listed.join(counts, "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"))
+    looked_up = listed.join(counts.hint("shuffle_hash"), "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"))
+    looked_up = looked_up.mapInArrow(classify, "step long, place int, c long, class int")
     texts = coded.where("words IS NOT NULL").select(F.col("step").alias("chunk"), "key", "words")
     columns = f"`{key}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts.groupBy("chunk").cogroup(looked_up.groupBy("step")).applyInArrow(score, columns)
