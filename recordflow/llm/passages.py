@@ -1,7 +1,8 @@
 """Removal of passages of lines that repeat across a collection.
 
 Lines are grouped in chunks whose boundaries depend on the lines themselves: a
-rolling hash over the last two line hashes ends a chunk. The same passage is
+rolling hash over two neighbouring line hashes is taken for every gap between
+lines, and the least of each few gaps in a row ends a chunk. The same passage is
 therefore cut the same way wherever it stands. Chunks found more than once are
 compared byte by byte, and all but their first occurrence are removed.
 """
@@ -22,14 +23,16 @@ def roll(a: int, b: int) -> int:
     return xxh3_64_intdigest(a.to_bytes(8) + b.to_bytes(8))
 
 
-def cut_lines(text: bytes, every: int, long_words: int) -> list[tuple[int, int, int]]:
+def cut_lines(text: bytes, window: int, long_words: int) -> list[tuple[int, int, int]]:
     """(start, end, key) of the byte runs of one text that may repeat elsewhere.
 
-    A chunk ends after every 'every'-th line on average, and on both sides of a
-    line with at least 'long_words' words. A chunk counts if it has two lines
-    that hold text, or a long one. The lines of a chunk are runs too, each keyed
-    with the lines between it and the neighbouring chunk and with that chunk,
-    so a repeated passage is also found where it begins or ends inside a chunk.
+    Of any 'window' gaps in a row the one with the least hash ends a chunk, so
+    every passage of more than 'window' lines has a boundary inside it that all
+    its copies share. A line with at least 'long_words' words is a chunk by
+    itself. A chunk counts if it has two lines that hold text, or a long one.
+    The 'window' lines on both sides of a boundary are runs too, each keyed with
+    the lines up to the boundary and the first one beyond it: they tell how far
+    a repeated passage reaches where it begins or ends inside a chunk.
     """
     lines, bounds, at = text.split(b"\n"), [], 0
     for line in lines:
@@ -37,27 +40,24 @@ def cut_lines(text: bytes, every: int, long_words: int) -> list[tuple[int, int,
         at += len(line) + 1
     hashes = [xxh3_64_intdigest(line) for line in lines]
     long = [len(line) >= 2 * long_words - 1 and len(line.split()) >= long_words for line in lines]
-    chunks, first = [], 0
-    for i, h in enumerate(hashes):
-        if i + 1 == len(lines) or long[i] or long[i + 1] or roll(hashes[i - 1] if i else 0, h) % every == 0:
-            chunks.append((first, i + 1))
-            first = i + 1
-    keys, runs = [], []
-    for a, b in chunks:
-        key = b - a
-        for h in hashes[a:b]:
-            key = roll(key, h)
-        keys.append(key)
+    gaps = [roll(a, b) for a, b in zip(hashes, hashes[1:])]
+    close = {i for i in range(len(gaps)) if long[i] or long[i + 1]}
+    close |= {min(range(i, i + window), key=gaps.__getitem__) for i in range(len(gaps) - window + 1)}
+    ends = [i + 1 for i in sorted(close)] + [len(lines)]
+    runs = []
+    for a, b in zip([0, *ends], ends):
         if long[a] or sum(bool(line.strip()) for line in lines[a:b]) > 1:
+            key = b - a
+            for h in hashes[a:b]:
+                key = roll(key, h)
             runs.append((bounds[a][0], bounds[b - 1][1], key))
-    for c, (a, b) in enumerate(chunks):
-        for near, order in ((c + 1, range(b - 1, a - 1, -1)), (c - 1, range(a, b))):
-            if 0 <= near < len(chunks):
-                key = roll(keys[near], near > c)
-                for i in order:
-                    key = roll(key, hashes[i])
-                    if lines[i].strip():
-                        runs.append((*bounds[i], key))
+    for b in ends[:-1]:
+        for near, order in ((b, range(b - 1, max(-1, b - 1 - window), -1)), (b - 1, range(b, min(len(lines), b + window)))):
+            key = roll(hashes[near], near == b)
+            for i in order:
+                key = roll(key, hashes[i])
+                if lines[i].strip():
+                    runs.append((*bounds[i], key))
     return runs
 
 
@@ -65,7 +65,7 @@ def signed(key: int) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
-def remove_repeated_passages(docs: DataFrame, every: int = 3, long_words: int = 40, key: str = "doc_id") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int = 25, key: str = "doc_id") -> DataFrame:
     """'docs' with repeated passages cut from 'text', and 'removed_bytes' appended.
 
     The occurrence with the least key and position stays; later ones go, in the
@@ -81,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, every: int = 3, long_words: int =
     def cut(batches):
         for batch in batches:
             for step in steps(batch, "text"):
-                found = [(i, *run) for i, text in enumerate(filled(step.column("text")).cast(pa.binary()).to_pylist()) for run in cut_lines(text, every, long_words)]
+                found = [(i, *run) for i, text in enumerate(filled(step.column("text")).cast(pa.binary()).to_pylist()) for run in cut_lines(text, window, long_words)]
                 row, start, end, run = zip(*found) if found else ((), (), (), ())
                 row = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
