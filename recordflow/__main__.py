@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.preview:
         show_preview(result, args.preview)
     if args.format == "text":
+        if len(result.columns) != 1:
+            parser.error(f"text output needs a job with one column; {args.job} returns {', '.join(result.columns)}")
         write_lines(result, args.out_dir, column=result.columns[0])
     else:
         result.write.mode("error").parquet(args.out_dir)

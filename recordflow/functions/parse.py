@@ -51,7 +51,7 @@ def to_int(c: Column | str) -> Column:
 
 def unix_seconds_to_timestamp(seconds: Column) -> Column:
     """Timestamp for Unix seconds; null when out of the representable range."""
-    return F.timestamp_seconds(F.when(F.abs(seconds) <= F.lit(_MAX_UNIX_SECONDS), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(-_MAX_UNIX_SECONDS, _MAX_UNIX_SECONDS), seconds))
 
 
 def day_month_year_date(c: Column | str) -> Column:

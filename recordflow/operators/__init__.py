@@ -4,7 +4,6 @@ from recordflow.operators.aggregates import group_values, mean_by_key, mean_stat
 from recordflow.operators.ingest import Field, Parsed, ingest_delimited, ingest_where
 from recordflow.operators.joins import (
     anti_join,
-    bounded_broadcast,
     cogroup,
     enrich,
     enrich_aggregate,
@@ -40,7 +39,7 @@ from recordflow.operators.user_functions import (
 )
 
 __all__ = [
-    "Field", "Parsed", "anti_join", "bounded_broadcast", "cogroup", "combine_by_key", "conform",
+    "Field", "Parsed", "anti_join", "cogroup", "combine_by_key", "conform",
     "count_rows", "distinct_rows", "drop_header", "enrich", "enrich_aggregate", "filter_equals", "flag_membership", "flat_map",
     "group_values", "ingest_delimited", "ingest_where", "inner_join", "key_by", "key_value", "left_join",
     "lookup_strict", "lookup_table", "map_cogroups", "map_column", "map_groups", "map_with_resource",

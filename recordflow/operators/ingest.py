@@ -101,18 +101,17 @@ def ingest_delimited(
     """
     keep = list(keep)
     carried = [F.col(c) for c in keep if c != value] + [F.col(value)]
-    # Staged projections: the line is cleaned once, split once and each field
-    # taken once. Catalyst keeps the stages apart because merging them would
-    # repeat the split for every field that reads it.
+    # The line is split inside a one-row generator. Spark pushes no filter below
+    # a generator, so a filter on the outcome doesn't split the line again for
+    # every field it reads.
     line = strip_cr(F.col(value)) if strip else F.col(value)
     staged = lines.select(*carried, line.alias("_line"))
-    staged = staged.select("*", fields(F.col("_line"), sep).alias("_arr"))
     positions = sorted({f.position for f in layout})
-    staged = staged.select(
-        *[c for c in staged.columns if c != "_arr"],
-        F.size("_arr").alias("_n"),
-        *[F.get(F.col("_arr"), p - 1).alias(f"_f{p}") for p in positions],
-    )
+
+    def taken(split: Column) -> Column:
+        return F.struct(F.size(split).alias("_n"), *[F.get(split, F.lit(p - 1)).alias(f"_f{p}") for p in positions])
+
+    staged = staged.select("*", F.inline(F.transform(F.array(fields(F.col("_line"), sep)), taken)))
     parsed: dict[str, Column] = {}
     for f in layout:
         parser = _PARSERS[f.kind] if isinstance(f.kind, str) else f.kind

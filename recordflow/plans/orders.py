@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.parse import to_bigint
 from recordflow.functions.text import export_delimited
-from recordflow.operators.joins import anti_join, bounded_broadcast, cogroup, flag_membership, semi_join
+from recordflow.operators.joins import anti_join, cogroup, flag_membership, semi_join
 from recordflow.operators.relational import count_rows
 from recordflow.plans.layouts import parse_order_amounts, parse_order_fields, parse_returns, parse_users
 from recordflow.sources.readers import read_table
@@ -103,13 +103,13 @@ def distinct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a valid order line and a valid user line with equal keys."""
-    users = bounded_broadcast(_users(spark, data_dir))
+    users = _users(spark, data_dir)
     return order_fields(spark, data_dir).join(users, "user_id").select(*ORDER_COLUMNS, "name")
 
 
 def orders_left_join_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """orders_with_users plus each unmatched order line once with a null name."""
-    users = bounded_broadcast(_users(spark, data_dir))
+    users = _users(spark, data_dir)
     return order_fields(spark, data_dir).join(users, "user_id", "left").select(*ORDER_COLUMNS, "name")
 
 
@@ -122,7 +122,7 @@ def users_right_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     users = _users(spark, data_dir)
     orders = order_fields(spark, data_dir)
-    matched = orders.join(bounded_broadcast(users), "user_id").select("user_id", "name", "f1", "f2", "amount")
+    matched = orders.join(users, "user_id").select("user_id", "name", "f1", "f2", "amount")
     order_keys = orders.select("user_id").distinct()
     lonely = users.join(order_keys, "user_id", "left_anti").select(
         "user_id", "name", *[F.lit(None).cast("string").alias(c) for c in ("f1", "f2", "amount")]

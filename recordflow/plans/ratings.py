@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.parse import utc_date
 from recordflow.functions.text import utf16_length
 from recordflow.operators.aggregates import mean_state, merge_means
-from recordflow.operators.joins import bounded_broadcast, enrich, enrich_aggregate, one_value_per_key
+from recordflow.operators.joins import enrich, enrich_aggregate, one_value_per_key
 from recordflow.plans.layouts import RATING_HEADER, parse_catalog, parse_catalog_genres, parse_ratings
 from recordflow.sources.readers import read_table
 from recordflow.sources.storage import materialize
@@ -157,7 +157,7 @@ def enrich_ratings_with_title(spark: SparkSession, data_dir: str) -> DataFrame:
     bound it is a shuffle join with adaptive skew splitting.
     """
     ratings = valid_ratings(spark, data_dir)
-    titles = bounded_broadcast(movie_titles(valid_catalog(spark, data_dir)))
+    titles = movie_titles(valid_catalog(spark, data_dir))
     return enrich(ratings, titles, "movie_id", "movie_title").select("movie_id", "movie_title", "user_id", "rating")
 
 
@@ -210,7 +210,7 @@ def rated_movies_missing_from_catalog(spark: SparkSession, data_dir: str) -> Dat
 def catalog_movies_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct catalog movie ids that no valid rating line refers to."""
     ids = valid_catalog(spark, data_dir).select("movie_id").distinct()
-    rated = valid_ratings(spark, data_dir).select("movie_id")
+    rated = valid_ratings(spark, data_dir).select("movie_id").distinct()
     return ids.join(rated, "movie_id", "left_anti")
 
 
@@ -289,7 +289,7 @@ def movie_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = levels.select(
         "rating_count", F.dense_rank().over(Window.orderBy(F.col("rating_count").desc())).cast("int").alias("popularity_rank")
     )
-    return counts.join(F.broadcast(ranked), "rating_count").select("movie_id", "rating_count", "popularity_rank")
+    return counts.join(ranked, "rating_count").select("movie_id", "rating_count", "popularity_rank")
 
 
 def user_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +459,7 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
 def late_rating_report(spark: SparkSession, data_dir: str, late_seconds: int = 172800) -> DataFrame:
     """Per UTC arrival date: timed lines, late lines and the largest lateness in seconds."""
     timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
-    lateness = F.floor((F.unix_micros("arrived_at") - F.unix_micros("rated_at")) / F.lit(1_000_000)).cast("bigint")
+    lateness = F.unix_seconds("arrived_at") - F.unix_seconds("rated_at")
     return (
         timed.select(utc_date("arrived_at").alias("arrival_date"), lateness.alias("lateness"))
         .groupBy("arrival_date")
@@ -503,8 +503,8 @@ def activity_sessions(timed: DataFrame, gap_seconds: int = 1800, slices: int | N
     """
     spark = timed.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap = gap_seconds * 1_000_000
-    rows_ = timed.select("user_id", "movie_id", "rated_at", F.unix_micros("rated_at").alias("_t"))
+    gap = gap_seconds
+    rows_ = timed.select("user_id", "movie_id", "rated_at", F.unix_seconds("rated_at").alias("_t"))
     sliced = materialize(rows_.repartitionByRange(n, "user_id", "_t").withColumn("_slice", F.spark_partition_id()), "rating_slices")
     w = Window.partitionBy("_slice", "user_id").orderBy("_t")
     prev = F.lag("_t").over(w)
@@ -536,10 +536,10 @@ def user_activity_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
 # ------------------------------------------------------------ sketches
 
 
-def approx_distinct_users_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (1% standard error)."""
+def approx_distinct_users_per_movie(spark: SparkSession, data_dir: str, log_registers: int = 14) -> DataFrame:
+    """Estimate of distinct raters per movie from a sketch that is exact for few raters (0.8% standard error)."""
     return valid_ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).cast("double").alias("estimated_users")
     )
 
 
@@ -594,7 +594,7 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
     )
     overall = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("_user_mean"))
-    genres = bounded_broadcast(parse_catalog_genres(_catalog_lines(spark, data_dir)).distinct())
+    genres = parse_catalog_genres(_catalog_lines(spark, data_dir)).distinct()
     by_genre = per_pair.join(genres, "movie_id").groupBy("user_id", "genre").agg(
         F.sum("c").alias("rating_count"), (F.sum("s") / F.sum("c")).alias("mean_rating")
     )
@@ -607,12 +607,12 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_rating_drift(spark: SparkSession, data_dir: str, days: int = 30, min_drift: float = 1.0) -> DataFrame:
     """Movies whose recent mean rating moved more than min_drift stars from their all-time mean.
 
-    Recent means the `days` days ending at the latest rating time in the
-    feed (a scalar subquery), so the report is reproducible on a fixed
-    input. Only timed lines count, in both means.
+    Recent means the `days` days up to the newest arrival in the feed (a
+    scalar subquery), so the report is reproducible on a fixed input and a
+    rating dated ahead can't move it. Only timed lines count, in both means.
     """
     timed = valid_ratings(spark, data_dir).where(F.col("rated_at").isNotNull())
-    latest = timed.select(F.max(F.unix_micros("rated_at"))).scalar()
+    latest = timed.select(F.max(F.unix_micros("arrived_at"))).scalar()
     recent = F.unix_micros("rated_at") > latest - F.lit(days * 86_400_000_000)
     r = F.col("rating").cast("double")
     stats = timed.groupBy("movie_id").agg(

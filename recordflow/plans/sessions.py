@@ -150,7 +150,7 @@ def session_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_session_lines(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
     """Valid sessions whose file date is more than min_days after their UTC start date."""
     rows = typed_sessions(_lines(spark, data_dir)).withColumn("start_time", iso_instant("StartedTime"))
-    file_date = F.to_date(F.regexp_extract("source_file", r"sessions/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    file_date = F.try_to_date(F.regexp_extract("source_file", r"sessions/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
     return (
         rows.where(F.col("start_time").isNotNull())
         .select(

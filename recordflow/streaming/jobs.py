@@ -208,38 +208,29 @@ def stream_order_totals(
 
 def stream_hourly_rating_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str, allowed_lateness_hours: int = 48,
-    state_margin_hours: int = 24, max_files_per_trigger: int | None = None, once: bool = True,
+    max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery | None:
     """Count and sum ratings per UTC clock hour of event time as drops land.
 
     A line more than allowed_lateness_hours behind its own arrival is left
-    out, line by line. The watermark only bounds the state: it trails the
-    newest event time by the allowed lateness plus a margin, so no line that
-    passes the lateness test is ever behind it. Each trigger emits the
-    windows it changed (update mode), and they replace their previous values
-    in table version 'v=<batch id>'.
+    out, line by line; there is no watermark that one rating dated ahead could
+    move past later lines. Each batch writes only its own sums and counts as
+    version 'v=<batch id>'; read_hourly_rating_counts adds the versions up.
     """
     from recordflow.plans.ratings import on_time_ratings
 
     ratings = parse_ratings(_source(spark, landing, RATING_FEED_SCHEMA, max_files_per_trigger)).valid
     kept = on_time_ratings(ratings, allowed_lateness_hours * 3600)
-    agg = (
-        kept.withWatermark("rated_at", f"{allowed_lateness_hours + state_margin_hours} hours")
-        .groupBy(F.window("rated_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum"))
-    )
 
-    def merge_windows(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rating_count", "rating_sum"
+    def write_part(batch: DataFrame, batch_id: int) -> None:
+        part = batch.groupBy(F.window("rated_at", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum")
+        )
+        part.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rating_count", "rating_sum").write.parquet(
+            _new_version_path(table, batch_id)
         )
-        earlier = [path for v, path in _committed_versions(spark, table) if v < batch_id]
-        if earlier:
-            prev = spark.read.parquet(earlier[-1])
-            updated = prev.join(updated.select("window_start"), "window_start", "left_anti").unionByName(updated)
-        updated.write.parquet(_new_version_path(table, batch_id))
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_windows)
+    writer = kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_part)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -249,11 +240,14 @@ def stream_hourly_rating_counts(
 
 
 def read_hourly_rating_counts(spark: SparkSession, table: str) -> DataFrame | None:
-    """Windows with their count and mean from the newest version of the hourly table."""
-    df = read_versioned(spark, table)
-    if df is None:
+    """Windows with their count and mean over all batches of the hourly table, one complete folder per batch."""
+    parts = dict(_committed_versions(spark, table))
+    if not parts:
         return None
-    return df.select("window_start", "window_end", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating"))
+    total = spark.read.parquet(*parts.values()).groupBy("window_start", "window_end").agg(
+        F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("_sum")
+    )
+    return total.select("window_start", "window_end", "rating_count", (F.col("_sum") / F.col("rating_count")).alias("mean_rating"))
 
 
 def read_batch_outputs(spark: SparkSession, folder: str) -> DataFrame | None:

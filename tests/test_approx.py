@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import ratings, sessions
 
 
-def test_distinct_raters_within_five_percent(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_distinct_raters_within_five_percent(spark, data_root, size):
+    sf = os.path.join(data_root, size)
     est = ratings.approx_distinct_users_per_movie(spark, sf)
     exact = ratings.valid_ratings(spark, sf).groupBy("movie_id").agg(F.countDistinct("user_id").alias("n"))
     joined = exact.join(est, "movie_id", "full")

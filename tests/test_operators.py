@@ -5,7 +5,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordflow.operators import (
-    bounded_broadcast,
     cogroup,
     combine_by_key,
     count_rows,
@@ -69,12 +68,6 @@ def test_lookup_table_rejects_duplicate_keys(spark):
     assert lookup_table(dim.where("k = 2"), "k").count() == 1
 
 
-def test_bounded_broadcast_respects_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in str(bounded_broadcast(small, 10)._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(bounded_broadcast(small, 3)._jdf.queryExecution().logical()).lower()
-
-
 def test_flag_membership_never_multiplies(spark):
     left = spark.createDataFrame([("1",), ("2",), ("2",)], "k string")
     keys = spark.createDataFrame([("2",), ("2",), ("3",)], "k string")

@@ -73,6 +73,8 @@ def test_hourly_counts_stream_equals_batch_rule(spark, tmp_out):
         arrived = dt.datetime(2025, 1, 10, 12) + dt.timedelta(hours=i)
         rows_.append((f"{i}\t7\t{i % 5 + 1}\t{base + i * 3600 - 60}", arrived, "d"))
         rows_.append((f"{i}\t8\t3\t{base + i * 3600 - 3 * 86400}", arrived, "d"))  # over 48 hours late
+    # A rating dated a year ahead must not cost any later line.
+    rows_[1] = (f"1\t9\t5\t{base + 365 * 86400}", rows_[1][1], "d")
     df = spark.createDataFrame(rows_, "value string, arrived_at timestamp, source_file string")
     df.write.parquet(os.path.join(folder, "rating_feed.parquet"))
     for lo in range(0, 80, 20):
@@ -80,4 +82,4 @@ def test_hourly_counts_stream_equals_batch_rule(spark, tmp_out):
         stream_hourly_rating_counts(spark, landing, table, ckpt)
     got = rows(read_hourly_rating_counts(spark, table))
     assert got == rows(hourly_rating_counts_event_time(spark, folder))
-    assert sum(r[2] for r in got) == 40
+    assert sum(r[2] for r in got) == 41
