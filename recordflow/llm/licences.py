@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import filled, steps, with_columns
+from recordflow.sources.storage import materialize
 
 # Usual notices, by SPDX id.
 NOTICES = {
@@ -111,7 +112,7 @@ def file_licences(files: DataFrame, least: float = 0.75) -> DataFrame:
         found = [notices.best(t.as_py()) if m else (None, 0.0) for t, m in zip(texts, maybe)]
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
-    own = with_columns(files, find, "licence string, cosine double", ["path"])
+    own = materialize(with_columns(files, find, "licence string, cosine double", ["path"]), "notices")
     own = own.withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", ""))
     first = Window.partitionBy("directory").orderBy("path", "licence")
     above = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull()).withColumn("n", F.row_number().over(first)).where("n = 1")
