@@ -50,7 +50,7 @@ def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
         size = len(units.names) + 1
         end = units.names[END]
         for batch in batches:
-            for step in steps(batch, "text", STEP_BYTES):
+            for step in steps(batch, "text", STEP_BYTES // 2):
                 found, counts = words(pc.ascii_lower(filled(step.column("text"))))
                 coded = found.dictionary_encode()
                 own = units.of(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
