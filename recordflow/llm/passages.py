@@ -17,6 +17,9 @@ from xxhash import xxh3_64_intdigest
 from recordflow.llm.texts import filled, steps
 from recordflow.sources.storage import materialize
 
+# Size of a byte range that reaches to the end of its text.
+OPEN = (1 << 31) - 1
+
 
 def roll(a: int, b: int) -> int:
     """An order-dependent hash of two hashes."""
@@ -108,25 +111,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     later = repeated.where(F.struct("id", "print", "start") != F.col("first")).join(equal, "run")
     cuts = later.groupBy("id", "print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
-    @F.pandas_udf("text string, removed_bytes long")
-    def without(texts, cuts):
+    @F.pandas_udf("array<struct<start: int, size: int>>")
+    def between(cuts):
+        """The byte ranges that cuts in order leave; the last one is open."""
         import pandas as pd
 
         out = []
-        for text, ranges in zip(texts, cuts):
-            data, kept, at = text.encode(), [], 0
+        for ranges in cuts:
+            kept, at = [], 0
             for r in ranges:
-                start, end = (r["start"], r["end"])
-                kept.append(data[at : max(at, start)])
-                at = max(at, end)
-            kept.append(data[at:])
-            left = b"".join(kept)
-            out.append((left.decode(), len(data) - len(left)))
-        return pd.DataFrame(out, columns=["text", "removed_bytes"])
-
-    names = {"__id": F.col(key), "__print": print_}
-    joined = docs.withColumns(names).join(cuts.select(F.col("id").alias("__id"), F.col("print").alias("__print"), F.col("cuts").alias("__cuts")), ["__id", "__print"], "left")
-    changed = joined.where("__cuts IS NOT NULL").withColumn("__new", without("text", "__cuts"))
-    columns = [c for c in docs.columns]
-    changed = changed.select(*[F.col("__new.text").alias(c) if c == "text" else F.col(c) for c in columns], F.col("__new.removed_bytes").alias("removed_bytes"))
-    return joined.where("__cuts IS NULL").select(*columns, F.lit(0).cast("long").alias("removed_bytes")).union(changed)
+                if r["start"] > at:
+                    kept.append({"start": at, "size": r["start"] - at})
+                at = max(at, r["end"])
+            out.append([*kept, {"start": at, "size": OPEN}])
+        return pd.Series(out)
+
+    def pieces(data):
+        return F.array_join(F.transform("__kept", lambda r: F.substring(data, r["start"] + 1, r["size"]).cast("string")), "")
+
+    # Texts meet their ranges in one join, and only the ranges pass through Python.
+    kept = cuts.select(F.col("id").alias("__id"), F.col("print").alias("__print"), between("cuts").alias("__kept"))
+    joined = docs.withColumns({"__id": F.col(key), "__print": print_}).join(kept, ["__id", "__print"], "left")
+    left = F.transform(F.array(F.col("text").cast("binary")), pieces)[0]
+    joined = joined.withColumn("__left", F.when(F.col("__kept").isNotNull(), left).otherwise(F.col("text")))
+    removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0)).cast("long")
+    return joined.select(*[F.col("__left").alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("removed_bytes"))
