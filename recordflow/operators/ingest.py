@@ -53,6 +53,7 @@ class Parsed:
     typed: Sequence[str]
     raw: Sequence[str]
     status: str = field(default="status")
+    drops_header: bool = False
 
     @property
     def valid(self) -> DataFrame:
@@ -61,23 +62,25 @@ class Parsed:
 
     @property
     def quarantine(self) -> DataFrame:
-        """Rows that did not parse, with their raw columns and the reason."""
-        return self.checked.where(F.col(self.status) != VALID).select(*self.raw, F.col(self.status).alias("reason"))
+        """Rows that did not parse, with their raw columns and the reason.
+
+        Where the layout drops headers, header lines are in neither output.
+        """
+        bad = self.checked.where(F.col(self.status) != VALID)
+        if self.drops_header:
+            bad = bad.where(F.col(self.status) != HEADER)
+        return bad.select(*self.raw, F.col(self.status).alias("reason"))
 
     def write(self, path: str, mode: str = "error") -> tuple[str, str]:
-        """Write the typed table and the quarantine in one pass over the input.
+        """Write the typed table and the quarantine as two columnar tables under 'path'.
 
-        They are the two partitions 'outcome=valid' and 'outcome=quarantine'
-        of one columnar output; each partition keeps only its own columns
-        filled. Returns the two paths.
+        Each holds its own columns only, and both exist even when empty.
+        Returns the two paths.
         """
-        good = F.col(self.status) == VALID
-        cols = [F.when(good, F.col(c)).alias(c) for c in self.typed]
-        raw = [F.when(~good, F.col(c)).alias("raw_" + c) for c in self.raw]
-        outcome = F.when(good, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome")
-        reason = F.when(~good, F.col(self.status)).alias("reason")
-        self.checked.select(*cols, *raw, reason, outcome).write.mode(mode).partitionBy("outcome").parquet(path)
-        return f"{path}/outcome=valid", f"{path}/outcome=quarantine"
+        good, bad = f"{path}/valid", f"{path}/quarantine"
+        self.valid.write.mode(mode).parquet(good)
+        self.quarantine.write.mode(mode).parquet(bad)
+        return good, bad
 
 
 def ingest_delimited(
@@ -89,13 +92,14 @@ def ingest_delimited(
     keep: Sequence[str] = (),
     value: str = "value",
     strip: bool = True,
+    drops_header: bool = False,
 ) -> Parsed:
     """Type delimited lines by position.
 
     One trailing CR is removed, then the line is split on the literal
     separator, keeping empty fields; there is no quoting. Lines equal to
     'header' (when given) are marked as headers wherever they occur, empty
-    lines as blank. A line is valid when it has at least 'min_fields' fields
+    lines as blank; with 'drops_header', headers stay out of the quarantine. A line is valid when it has at least 'min_fields' fields
     and every required field parses. Fields beyond the layout are ignored.
     Columns in 'keep' are carried to both outputs unchanged.
     """
@@ -136,7 +140,7 @@ def ingest_delimited(
     )
     typed_cols = [f.name for f in layout] + [c for c in keep if c != value]
     raw_cols = [value] + [c for c in keep if c != value]
-    return Parsed(checked=checked, typed=typed_cols, raw=raw_cols)
+    return Parsed(checked=checked, typed=typed_cols, raw=raw_cols, drops_header=drops_header)
 
 
 def ingest_where(

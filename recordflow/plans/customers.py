@@ -37,7 +37,12 @@ def ingest_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and invalid customer lines with their source file (header lines are dropped, not quarantined)."""
-    return parse_customers(_lines(spark, data_dir)).quarantine.where(F.col("reason") != "header")
+    return parse_customers(_lines(spark, data_dir)).quarantine
+
+
+def write_ingested_customers(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
+    """Write the typed customer table and its quarantine; returns their paths."""
+    return parse_customers(_lines(spark, data_dir)).write(out_path)
 
 
 def customers_in_city(spark: SparkSession, data_dir: str, city: str = "Los Angeles") -> DataFrame:
@@ -50,9 +55,10 @@ def customer_text(df: DataFrame) -> DataFrame:
     return df.select(export_delimited(CUSTOMER_COLUMNS).alias("value"))
 
 
-def write_customers_in_city(spark: SparkSession, data_dir: str, out_path: str, city: str = "Los Angeles") -> None:
-    """Write the selected customers as comma-separated lines, no header."""
+def write_customers_in_city(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str, city: str = "Los Angeles") -> None:
+    """Write the selected customers as comma-separated lines, no header, and the lines that do not parse."""
     write_lines(customer_text(customers_in_city(spark, data_dir, city)), out_path)
+    write_lines(customer_quarantine(spark, data_dir), quarantine_path)
 
 
 def select_city_before_typing(lines: DataFrame, city: str = "Los Angeles"):
@@ -103,8 +109,9 @@ def route_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return route(typed_customers(_lines(spark, data_dir)).select(*CUSTOMER_COLUMNS), "city", ROUTE_CITIES)
 
 
-def write_routed_customers(spark: SparkSession, data_dir: str, out_path: str) -> list[str]:
-    """Write each bucket to its own text output in one pass; empty buckets still exist."""
+def write_routed_customers(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str) -> list[str]:
+    """Write each bucket to its own text output in one pass, then the lines that do not parse; empty buckets still exist."""
+    write_lines(customer_quarantine(spark, data_dir), quarantine_path)
     routed = route_customers_by_city(spark, data_dir)
     text = routed.select(export_delimited(CUSTOMER_COLUMNS).alias("value"), "bucket")
     return write_routed(text, "bucket", len(ROUTE_CITIES) + 1, out_path)

@@ -105,7 +105,7 @@ def parse_customers(lines: DataFrame) -> Parsed:
         Field("city", 4),
     ]
     keep = ["source_file"] if "source_file" in lines.columns else []
-    return ingest_delimited(lines, ",", layout, 4, header=CUSTOMER_HEADER, keep=keep)
+    return ingest_delimited(lines, ",", layout, 4, header=CUSTOMER_HEADER, keep=keep, drops_header=True)
 
 
 def parse_order_fields(lines: DataFrame) -> Parsed:
@@ -145,4 +145,4 @@ def parse_sessions(lines: DataFrame) -> Parsed:
         for i, name in enumerate(STORED_SESSION_COLUMNS)
     ]
     keep = ["source_file"] if "source_file" in lines.columns else []
-    return ingest_delimited(lines, ",", layout, 7, header=SESSION_HEADER, keep=keep)
+    return ingest_delimited(lines, ",", layout, 7, header=SESSION_HEADER, keep=keep, drops_header=True)

@@ -188,6 +188,23 @@ def joined_text(df: DataFrame) -> DataFrame:
     return df.select(export_delimited(df.columns).alias("value"))
 
 
+def write_orders_with_users(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write orders with their users as text, and the order and user lines with too few fields."""
+    write_lines(joined_text(orders_with_users(spark, data_dir)), out_path)
+    bad_users = parse_users(read_table(spark, data_dir, "user_lines")).quarantine
+    write_lines(parse_order_fields(_orders(spark, data_dir)).quarantine.unionByName(bad_users), quarantine_path)
+
+
+def write_orders_left_join_users(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write all orders as text, with their users where known."""
+    write_lines(joined_text(orders_left_join_users(spark, data_dir)), out_path)
+
+
+def write_users_right_join_orders(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write all users as text, with their orders where placed."""
+    write_lines(joined_text(users_right_join_orders(spark, data_dir)), out_path)
+
+
 def order_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines by outcome: valid amounts, blank lines, and other invalid lines.
 

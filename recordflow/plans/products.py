@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import labelled
 from recordflow.sources.readers import read_jdbc, read_table
+from recordflow.sources.writers import write_lines
 
 PRODUCT_COLUMNS = ["product_id", "name", "city", "currency"]
 
@@ -49,6 +50,11 @@ def product_text(df: DataFrame) -> DataFrame:
     return df.select(labelled("Product", [("name", "name"), ("city", "city"), ("currency", "currency")]).alias("value"))
 
 
+def write_product_extract(spark: SparkSession, data_dir: str, out_path: str, name: str = "red widget") -> None:
+    """Write the products of that name as labelled text lines."""
+    write_lines(product_text(product_extract_by_name(spark, data_dir, name)), out_path)
+
+
 def products_per_city_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per exact (city, currency) pair; nulls form their own groups."""
     return products_table(spark, data_dir).groupBy("city", "currency").agg(F.count(F.lit(1)).alias("product_count"))

@@ -24,7 +24,7 @@ from recordflow.operators.joins import enrich, enrich_aggregate, one_value_per_k
 from recordflow.plans.layouts import RATING_HEADER, parse_catalog, parse_catalog_genres, parse_ratings
 from recordflow.sources.readers import read_table
 from recordflow.sources.storage import materialize
-from recordflow.sources.writers import preview
+from recordflow.sources.writers import preview, show_preview
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def catalog_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingested_ratings(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
-    """Write the typed ratings table and its quarantine in one pass."""
+    """Write the typed ratings table and its quarantine."""
     return parse_ratings(_feed(spark, data_dir)).write(out_path)
 
 
@@ -72,7 +72,7 @@ def ingest_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingested_catalog(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
-    """Write the typed catalog and its quarantine in one pass."""
+    """Write the typed catalog and its quarantine."""
     return parse_catalog(_catalog_lines(spark, data_dir)).write(out_path)
 
 
@@ -558,10 +558,13 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, min_share: fl
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """At most n rows of the rating feed, unchanged; print them with show_preview."""
+    """At most n rows of the rating feed, unchanged."""
     return preview(_feed(spark, data_dir), n)
 
 
+def print_rating_lines(spark: SparkSession, data_dir: str, n: int = 20) -> None:
+    """Print at most n rows of the rating feed in full."""
+    show_preview(_feed(spark, data_dir), n)
 
 
 def mean_rating_per_genre_month(spark: SparkSession, data_dir: str) -> DataFrame:

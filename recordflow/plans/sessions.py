@@ -63,11 +63,10 @@ def sessions_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sessions_to_parquet(spark: SparkSession, data_dir: str, out_path: str, preview_rows: int = 20) -> tuple[str, str]:
-    """Preview the input lines, then write typed sessions and quarantine in one pass."""
+    """Preview the input lines, then write the typed sessions and the lines that do not parse."""
     lines = _lines(spark, data_dir)
     show_preview(lines, preview_rows)
-    parsed = parse_sessions(lines)
-    return parsed.write(out_path)
+    return parse_sessions(lines.select("value")).write(out_path)
 
 
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import upper_full, utf16_length
 from recordflow.sources.readers import read_table
+from recordflow.sources.writers import write_lines
 
 
 def uppercase(df: DataFrame, column: str = "value") -> DataFrame:
@@ -32,3 +33,8 @@ def lines_keyed_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_text(df: DataFrame) -> DataFrame:
     """'<length>, <line>' lines."""
     return df.select(F.concat_ws(", ", F.col("length").cast("string"), F.col("line")).alias("value"))
+
+
+def write_lines_keyed_by_length(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write every user line after its length."""
+    write_lines(length_text(lines_keyed_by_length(spark, data_dir)), out_path)

@@ -43,9 +43,18 @@ def test_write_puts_typed_rows_and_quarantine_side_by_side(spark, tmp_out):
     df = spark.createDataFrame([("1\t2\t3\t4",), ("bad",)], "value string").withColumn(
         "arrived_at", F.current_timestamp()
     ).withColumn("source_file", F.lit("f"))
-    good, bad = parse_ratings(df).write(tmp_out + "/ratings")
-    assert spark.read.parquet(good).select("user_id").collect()[0][0] == 1
-    assert spark.read.parquet(bad).select("raw_value").collect()[0][0] == "bad"
+    good, bad = (spark.read.parquet(p) for p in parse_ratings(df).write(tmp_out + "/ratings"))
+    assert good.columns == ["user_id", "movie_id", "rating", "rated_at", "source_file", "arrived_at"]
+    assert [r.user_id for r in good.collect()] == [1]
+    assert bad.columns == ["value", "source_file", "arrived_at", "reason"]
+    assert [r.value for r in bad.collect()] == ["bad"]
+
+
+def test_quarantine_exists_without_bad_lines(spark, tmp_out):
+    lines = spark.createDataFrame([("Id,Name,LastName,City", "a"), ("1,Ann,Lee,Reno", "a")], "value string, source_file string")
+    good, bad = parse_customers(lines).write(tmp_out + "/customers")
+    assert spark.read.parquet(good).count() == 1
+    assert spark.read.parquet(bad).count() == 0
 
 
 def test_catalog_lines(spark):
@@ -92,7 +101,7 @@ def test_customers_header_anywhere_and_shifted_quotes(spark):
     got = {r.id: (r.name, r.last_name, r.city) for r in parsed.valid.collect()}
     assert got == {1: ("Ann", "Lee", "Los Angeles"), 2: ('"Ann', ' Jr"', "Lee"), 4: ("Cy", "Ko", ""), 7: ("", "Xu", "Reno")}
     reasons = sorted(r.reason for r in parsed.quarantine.collect())
-    assert reasons == ["blank", "header", "header", "invalid", "invalid", "invalid"]
+    assert reasons == ["blank", "invalid", "invalid", "invalid"]
 
 
 def test_sessions_stored_schema(spark):
@@ -107,4 +116,4 @@ def test_sessions_stored_schema(spark):
     parsed = parse_sessions(spark.createDataFrame([(v,) for v in lines], "value string"))
     got = sorted((r.SessionId, r.Duration, r.Sex) for r in parsed.valid.collect())
     assert got == [("1", 500, "1"), ("2", -5, "9")]
-    assert parsed.quarantine.where("reason = 'header'").count() == 1
+    assert sorted(r.value[0] for r in parsed.quarantine.collect()) == ["3", "4", "5"]

@@ -92,7 +92,8 @@ def test_header_writer_on_empty_input(spark, tmp_out):
 
 
 def test_routed_outputs_cover_input_and_empty_buckets_exist(spark, tables, tmp_out):
-    outs = customers.write_routed_customers(spark, tables, os.path.join(tmp_out, "routed"))
+    outs = customers.write_routed_customers(spark, tables, os.path.join(tmp_out, "routed"), os.path.join(tmp_out, "unparsed"))
+    assert [r.value for r in spark.read.text(os.path.join(tmp_out, "unparsed")).collect()] == ["x,Bad,Id,Los Angeles"]
     counts = [spark.read.text(o).count() for o in outs]
     assert counts == [1, 1, 2]
     assert sum(counts) == customers.ingest_customer_lines(spark, tables).count()
@@ -154,8 +155,10 @@ def test_sessions_round_trip_through_parquet(spark, tmp_out):
         r.value for r in recoded.collect()
     ]
     assert sessions.recode_session_log(spark, folder).where("sex = 'Sex'").count() == 1
-    good, _ = sessions.write_sessions_to_parquet(spark, folder, os.path.join(tmp_out, "stored"))
-    stored = spark.read.parquet(good).select(*[c for c in sessions.STORED_SESSION_COLUMNS])
+    good, bad = sessions.write_sessions_to_parquet(spark, folder, os.path.join(tmp_out, "stored"))
+    stored = spark.read.parquet(good)
+    assert stored.columns == sessions.STORED_SESSION_COLUMNS
+    assert [r.value[0] for r in spark.read.parquet(bad).collect()] == ["3"]
     _write_table(spark, folder, "stored_sessions", stored)
     text = [r.value for r in sessions.parquet_sessions_to_text(spark, folder).collect()]
     assert sorted(text)[0] == "VideoStoreUser(sid=1, uid=7, uName=Al, vid=42, duration=500, startTime=2025-01-01T10:00:00Z, sex=1)"
@@ -243,6 +246,30 @@ def test_writer_jobs(spark, tables, tmp_out):
     assert text[0] == "Id,Name,LastName,City" and text.count("Id,Name,LastName,City") == 1 and len(text) == 6
 
 
+def test_text_outputs(spark, tables, tmp_out):
+    def text(name):
+        return sorted(r.value for r in spark.read.text(os.path.join(tmp_out, name)).collect())
+
+    def path(name):
+        return os.path.join(tmp_out, name)
+
+    orders.write_orders_with_users(spark, tables, path("inner"), path("inner_bad"))
+    assert text("inner") == ["1001,1,1,300,John"] * 2 + ["1002,1,2,400,Jane"] * 2 and text("inner_bad") == []
+    orders.write_orders_left_join_users(spark, tables, path("left"))
+    assert "1005,2,5,350,null" in text("left") and len(text("left")) == 8
+    orders.write_users_right_join_orders(spark, tables, path("right"))
+    assert "1004,Swati,null,null,null" in text("right")
+    customers.write_customers_in_city(spark, tables, path("city"), path("city_bad"))
+    assert text("city") == ["1,Ann,Lee,Los Angeles"] and text("city_bad") == ["x,Bad,Id,Los Angeles"]
+    good, _ = customers.write_ingested_customers(spark, tables, path("customers"))
+    assert spark.read.parquet(good).columns == ["id", "name", "last_name", "city", "source_file"]
+    text_lines.write_lines_keyed_by_length(spark, tables, path("lengths"))
+    assert text("lengths") == ["10, 1004,Swati", "9, 1001,John", "9, 1002,Jane", "9, 1002,Jane"]
+    _write_table(spark, tables, "products", spark.createDataFrame([(1, "red widget", "Reno", None)], "product_id long, name string, city string, currency string"))
+    products.write_product_extract(spark, tables, path("products"))
+    assert text("products") == ["Product(name=red widget, city=Reno, currency=null)"]
+
+
 def test_text_files_through_line_reader_and_ingest(spark, tmp_out):
     from recordflow.plans.layouts import parse_customers
 
@@ -252,4 +279,4 @@ def test_text_files_through_line_reader_and_ingest(spark, tmp_out):
         f.write("Id,Name,LastName,City\r\n1001,Ann,Lee,Los Angeles\r\n10x2,Bo,Li,Reno\r\n1003,Cy,Ko,Zürich\r\n")
     parsed = parse_customers(read_lines(spark, path))
     assert rows(parsed.valid) == [(1001, "Ann", "Lee", "Los Angeles"), (1003, "Cy", "Ko", "Zürich")]
-    assert rows(parsed.quarantine, "value", "reason") == sorted([("Id,Name,LastName,City", "header"), ("10x2,Bo,Li,Reno", "invalid")])
+    assert rows(parsed.quarantine, "value", "reason") == [("10x2,Bo,Li,Reno", "invalid")]
