@@ -94,8 +94,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
 
     place = f"id {ids.schema['id'].dataType.simpleString()}, print long, start int, end int"
     runs = materialize(ids.mapInArrow(cut, f"{place}, run long"), "runs")
-    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("id", "print", "start")).alias("first")).where("n > 1").drop("n")
-    repeated = materialize(runs.join(first, "run"), "repeated")
+    # Most runs stand once: they are counted by key alone, and only the others keep their places.
+    often = materialize(runs.groupBy("run").count().where("count > 1").select("run"), "often")
+    repeated = materialize(runs.join(often, "run"), "repeated")
 
     def texts_of(batches):
         """Each repeated run's bytes, once per step."""
@@ -108,7 +109,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     placed = repeated.groupBy("id", "print").agg(F.collect_set(F.struct("start", "end", "run")).alias("places"))
     same = ids.join(placed, ["id", "print"]).select("text", "places").mapInArrow(texts_of, "run long, bytes binary")
     equal = same.distinct().groupBy("run").count().where("count = 1").select("run")
-    later = repeated.where(F.struct("id", "print", "start") != F.col("first")).join(equal, "run")
+    first = repeated.groupBy("run").agg(F.min(F.struct("id", "print", "start")).alias("first")).join(equal, "run")
+    later = repeated.join(first, "run").where(F.struct("id", "print", "start") != F.col("first"))
     cuts = later.groupBy("id", "print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     @F.pandas_udf("array<struct<start: int, size: int>>")
