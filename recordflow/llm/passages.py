@@ -102,12 +102,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
         """Each repeated run's bytes, once per step."""
         for batch in batches:
             for step in steps(batch, "text"):
+                step = step.filter(step.column("__places").is_valid())
                 texts = step.column("text").cast(pa.binary()).to_pylist()
-                seen = {(p["run"], text[p["start"] : p["end"]].rstrip(b"\n")) for text, places in zip(texts, step.column("places").to_pylist()) for p in places}
+                seen = {(p["run"], text[p["start"] : p["end"]].rstrip(b"\n")) for text, places in zip(texts, step.column("__places").to_pylist()) for p in places}
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in seen], pa.int64()), pa.array([x[1] for x in seen], pa.binary())], names=["run", "bytes"])
 
-    placed = repeated.groupBy("id", "print").agg(F.collect_set(F.struct("start", "end", "run")).alias("places"))
-    same = ids.join(placed, ["id", "print"]).select("text", "places").mapInArrow(texts_of, "run long, bytes binary")
+    # The texts meet their repeated runs here and their cuts below. Both joins read all
+    # columns of 'keyed' and keep its unmatched rows, so that Spark shuffles it only once.
+    keyed = docs.withColumns({"__id": F.col(key), "__print": print_})
+    placed = repeated.groupBy(F.col("id").alias("__id"), F.col("print").alias("__print")).agg(F.collect_set(F.struct("start", "end", "run")).alias("__places"))
+    same = keyed.join(placed, ["__id", "__print"], "left").mapInArrow(texts_of, "run long, bytes binary")
     equal = same.distinct().groupBy("run").count().where("count = 1").select("run")
     first = repeated.groupBy("run").agg(F.min(F.struct("id", "print", "start")).alias("first")).join(equal, "run")
     later = repeated.join(first, "run").where(F.struct("id", "print", "start") != F.col("first"))
@@ -131,9 +135,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     def pieces(data):
         return F.array_join(F.transform("__kept", lambda r: F.substring(data, r["start"] + 1, r["size"]).cast("string")), "")
 
-    # Texts meet their ranges in one join, and only the ranges pass through Python.
     kept = cuts.select(F.col("id").alias("__id"), F.col("print").alias("__print"), between("cuts").alias("__kept"))
-    joined = docs.withColumns({"__id": F.col(key), "__print": print_}).join(kept, ["__id", "__print"], "left")
+    joined = keyed.join(kept, ["__id", "__print"], "left")
     left = F.transform(F.array(F.col("text").cast("binary")), pieces)[0]
     joined = joined.withColumn("__left", F.when(F.col("__kept").isNotNull(), left).otherwise(F.col("text")))
     removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0)).cast("long")

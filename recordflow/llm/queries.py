@@ -42,7 +42,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with passages that an earlier document holds already cut from its text."""
-    return passages.remove_repeated_passages(table(spark, folder, "documents")).select("doc_id", "text", "removed_bytes")
+    return passages.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
