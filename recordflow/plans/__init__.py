@@ -11,7 +11,6 @@ tables, and returns a lazy DataFrame; writer functions persist results.
 * products: the operational product table (extract, counts, snapshot)
 * text_lines: line-level upper-casing and length keys
 * recommend: rating model and recommendations
-* external_lookup: title lookups from a key-value store, read per batch
 * layouts: raw record layouts and their parsers
 * *_sql: DuckDB reference SQL for the jobs' own tests
 """

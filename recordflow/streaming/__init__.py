@@ -7,8 +7,9 @@ any point and restarted any number of times without losing or repeating rows.
 from recordflow.streaming.jobs import (
     read_batch_outputs,
     read_hourly_rating_counts,
+    read_mean_rating_per_movie,
+    read_order_totals,
     read_sink,
-    read_versioned,
     stream_hourly_rating_counts,
     stream_ingest_ratings,
     stream_mean_rating_per_movie,
@@ -19,8 +20,9 @@ from recordflow.streaming.jobs import (
 __all__ = [
     "read_batch_outputs",
     "read_hourly_rating_counts",
+    "read_mean_rating_per_movie",
+    "read_order_totals",
     "read_sink",
-    "read_versioned",
     "stream_hourly_rating_counts",
     "stream_ingest_ratings",
     "stream_mean_rating_per_movie",

@@ -7,12 +7,9 @@ the batch tables). Three sink patterns give exactly-once results:
   log; a restarted query replays an unfinished batch and readers of the sink
   folder only see committed files. Typed rows and the quarantine go to the
   two partitions 'outcome=valid' and 'outcome=quarantine' of one sink.
-* Stateful aggregation: running sums and counts live in the checkpointed
-  state store; each trigger writes the complete result as a new table
-  version 'v=<batch id>-<token>', and readers take the newest complete one.
-* Merged states: each batch's partial sums and counts are merged with the
-  newest earlier version into a new version of its own; a replay rebuilds it
-  from the same predecessor, so nothing is counted twice.
+* Partial sums: each batch writes only its own sums and counts as a folder
+  'v=<batch id>-<token>'. Readers add up one complete folder per batch, so a
+  replayed batch counts once and a batch costs no more as the table ages.
 
 No job deletes or overwrites a folder: every write attempt goes to a fresh one.
 """
@@ -41,12 +38,14 @@ def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None
 
 
 def _outcomes(parsed: Parsed) -> DataFrame:
+    """Typed rows and quarantined lines in one table; headers that the layout drops are in neither."""
     good = F.col(parsed.status) == "valid"
     cols = [F.when(good, F.col(c)).alias(c) for c in parsed.typed]
     raw = [F.when(~good, F.col(c)).alias("raw_" + c) for c in parsed.raw]
     reason = F.when(~good, F.col(parsed.status)).alias("reason")
     outcome = F.when(good, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome")
-    return parsed.checked.select(*cols, *raw, reason, outcome)
+    kept = parsed.checked.where(F.col(parsed.status) != "header") if parsed.drops_header else parsed.checked
+    return kept.select(*cols, *raw, reason, outcome)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -131,34 +130,25 @@ def _committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]
     return sorted(out)
 
 
-def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of a table written by the streaming jobs."""
-    versions = _committed_versions(spark, table)
-    return spark.read.parquet(versions[-1][1]) if versions else None
+def _read_parts(spark: SparkSession, table: str, keys: list[str], sums: list[str]) -> DataFrame | None:
+    """The sums of all batches by key, from one complete folder per batch."""
+    parts = dict(_committed_versions(spark, table))
+    if not parts:
+        return None
+    return spark.read.parquet(*parts.values()).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def stream_mean_rating_per_movie(
     spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True
 ) -> StreamingQuery | None:
-    """Keep count and mean rating per movie up to date as drops land.
-
-    Sums and counts per movie are the streaming state; each trigger writes
-    the complete per-movie table as version 'v=<batch id>'.
-    """
+    """Add up ratings per movie as drops land; read_mean_rating_per_movie gives the means so far."""
     ratings = parse_ratings(_source(spark, landing, RATING_FEED_SCHEMA, max_files_per_trigger)).valid
-    agg = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum")
-    )
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("movie_rating"))
-        out.write.parquet(_new_version_path(table, batch_id))
+    def write_part(batch: DataFrame, batch_id: int) -> None:
+        part = batch.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum"))
+        part.write.parquet(_new_version_path(table, batch_id))
 
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_version)
-    )
+    writer = ratings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_part)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -167,37 +157,32 @@ def stream_mean_rating_per_movie(
     return query
 
 
+def read_mean_rating_per_movie(spark: SparkSession, table: str) -> DataFrame | None:
+    """Count and mean rating per movie over all batches."""
+    total = _read_parts(spark, table, ["movie_id"], ["rating_count", "rating_sum"])
+    return total and total.select("movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("movie_rating"))
+
+
 def stream_order_totals(
     spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
     max_files_per_trigger: int | None = None, once: bool = True,
 ) -> StreamingQuery | None:
-    """Keep order totals per customer up to date as order lines land.
-
-    Each batch is reduced to per-customer partial sums and counts, merged
-    with the newest version written by an earlier batch, and written as
-    version 'v=<batch id>'. Invalid lines of the batch go to
-    '<quarantine>/batch=<batch id>-<token>'. A replayed batch writes fresh
-    folders from the same predecessor, so restarts never double count; read
-    the quarantine through read_batch_outputs, which keeps one complete
-    folder per batch.
+    """Add up orders per customer as order lines land; read_order_totals gives the totals so far.
+
+    Invalid lines of a batch go to '<quarantine>/batch=<batch id>-<token>'; read
+    them through read_batch_outputs, which keeps one complete folder per batch.
     """
     lines = _source(spark, landing, LINE_SCHEMA, max_files_per_trigger)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_part(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_order_amounts(batch)
         parsed.quarantine.write.parquet(f"{quarantine}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
         part = parsed.valid.groupBy("customer_id").agg(
             F.sum(F.col("amount").cast("bigint")).alias("total_amount"), F.count(F.lit(1)).alias("order_count")
         )
-        earlier = [path for v, path in _committed_versions(spark, table) if v < batch_id]
-        if earlier:
-            prev = spark.read.parquet(earlier[-1])
-            part = part.unionByName(prev).groupBy("customer_id").agg(
-                F.sum("total_amount").alias("total_amount"), F.sum("order_count").alias("order_count")
-            )
         part.write.parquet(_new_version_path(table, batch_id))
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_part)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -206,6 +191,11 @@ def stream_order_totals(
     return query
 
 
+def read_order_totals(spark: SparkSession, table: str) -> DataFrame | None:
+    """Total amount and number of orders per customer over all batches."""
+    return _read_parts(spark, table, ["customer_id"], ["total_amount", "order_count"])
+
+
 def stream_hourly_rating_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str, allowed_lateness_hours: int = 48,
     max_files_per_trigger: int | None = None, once: bool = True,
@@ -240,14 +230,9 @@ def stream_hourly_rating_counts(
 
 
 def read_hourly_rating_counts(spark: SparkSession, table: str) -> DataFrame | None:
-    """Windows with their count and mean over all batches of the hourly table, one complete folder per batch."""
-    parts = dict(_committed_versions(spark, table))
-    if not parts:
-        return None
-    total = spark.read.parquet(*parts.values()).groupBy("window_start", "window_end").agg(
-        F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("_sum")
-    )
-    return total.select("window_start", "window_end", "rating_count", (F.col("_sum") / F.col("rating_count")).alias("mean_rating"))
+    """Windows with their count and mean over all batches of the hourly table."""
+    total = _read_parts(spark, table, ["window_start", "window_end"], ["rating_count", "rating_sum"])
+    return total and total.select("window_start", "window_end", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating"))
 
 
 def read_batch_outputs(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -3,8 +3,9 @@ import os
 
 from recordflow.plans.layouts import parse_order_amounts, parse_ratings
 from recordflow.streaming import (
+    read_mean_rating_per_movie,
+    read_order_totals,
     read_sink,
-    read_versioned,
     stream_ingest_ratings,
     stream_mean_rating_per_movie,
     stream_order_totals,
@@ -41,7 +42,7 @@ def test_running_means_and_totals_equal_batch_after_restart(spark, tmp_out):
     _feed(spark, WAVE2, 2).write.mode("append").parquet(landing)
     stream_mean_rating_per_movie(spark, landing, table, ckpt)
     stream_mean_rating_per_movie(spark, landing, table, ckpt)
-    assert rows(read_versioned(spark, table)) == [(10, 3, 3.0), (11, 1, 5.0), (12, 1, 2.0)]
+    assert rows(read_mean_rating_per_movie(spark, table)) == [(10, 3, 3.0), (11, 1, 5.0), (12, 1, 2.0)]
 
     landing2, totals, quarantine, ckpt2 = (os.path.join(tmp_out, n) for n in ("l2", "totals", "q", "c2"))
     lines1 = ["100001,1,1,5", "100001,1,1,5", "7,1,1,x"]
@@ -53,7 +54,7 @@ def test_running_means_and_totals_equal_batch_after_restart(spark, tmp_out):
     stream_order_totals(spark, landing2, totals, quarantine, ckpt2)
     expected = parse_order_amounts(spark.createDataFrame([(v,) for v in lines1 + lines2], "value string")).valid
     want = rows(expected.groupBy("customer_id").agg({"amount": "sum", "*": "count"}))
-    assert rows(read_versioned(spark, totals), "customer_id", "total_amount", "order_count") == want
+    assert rows(read_order_totals(spark, totals), "customer_id", "total_amount", "order_count") == want
     assert want[1] == ("100001", 2147483657, 3)
     from recordflow.streaming import read_batch_outputs
 
@@ -83,3 +84,14 @@ def test_hourly_counts_stream_equals_batch_rule(spark, tmp_out):
     got = rows(read_hourly_rating_counts(spark, table))
     assert got == rows(hourly_rating_counts_event_time(spark, folder))
     assert sum(r[2] for r in got) == 41
+
+
+def test_session_stream_drops_headers_and_keeps_bad_lines_apart(spark, tmp_out):
+    from recordflow.plans.layouts import SESSION_HEADER
+    from recordflow.streaming import stream_sessions_to_parquet
+
+    landing, out, ckpt = (os.path.join(tmp_out, n) for n in ("landing", "out", "ckpt"))
+    spark.createDataFrame([(SESSION_HEADER, "a"), ("bad", "a"), (SESSION_HEADER, "b")], "value string, source_file string").write.parquet(landing)
+    stream_sessions_to_parquet(spark, landing, out, ckpt)
+    assert [r.raw_value for r in read_sink(spark, out, "quarantine").collect()] == ["bad"]
+    assert spark.read.parquet(out).count() == 1
