@@ -415,6 +415,9 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
     # The distinct (user, movie) set feeds four branches below; it is written
     # once to the cluster's checkpoint folder and read back.
     rated = materialize(valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct(), "rated_pairs")
+    # A movie with fewer raters than a pair must share is in no pair of the result.
+    raters = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
+    rated = rated.join(raters, "movie_id", "left_semi")
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
     with_block = rated.join(per_user.select("user_id", blocks.alias("_k")), "user_id").withColumn(
@@ -438,7 +441,6 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
     common = pairs.groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b")).agg(
         F.count(F.lit(1)).alias("common_users")
     ).where(F.col("common_users") >= min_common)
-    raters = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     ra = raters.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))
     rb = raters.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("nb"))
     return (
