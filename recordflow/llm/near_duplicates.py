@@ -154,6 +154,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates, all columns as they are."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of near duplicates, all columns as they are.
+
+    The row with the least doc_id stays; rows without one come last. Of rows
+    that share their doc_id and group a single one stays. A row that resembles
+    no other always stays.
+    """
+    # The numbers are written, since a second reading of 'docs' may deal them differently.
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = near_duplicates(numbered.select(rank.alias("__rank"), "text"), shingle, distance, key="__rank")
+    kept = groups.where("__rank.row = component_id.row").select(F.col("__rank.row").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)

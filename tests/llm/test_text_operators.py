@@ -62,6 +62,12 @@ def test_near_duplicates_equal_brute_force(texts):
     assert {(r.doc_id, r.fingerprint, r.component_id) for r in rows} == {(i, f"{p:016x}", group[i]) for i, p in prints.items()}
 
 
+def test_one_row_stays_of_each_group(spark):
+    rows = [(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(3, 50)), (7, prose(4, 50)), (None, prose(5, 50)), (9, prose(5, 50)), (8, prose(5, 50))]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], rows[2], rows[4], rows[7]])
+
+
 def test_one_list_links_a_dense_group_in_parts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     prints = [(7 << 40) + (1 << b) for b in range(40)]
