@@ -29,38 +29,40 @@ def roll(a: int, b: int) -> int:
 def cut_lines(text: bytes, window: int, long_words: int) -> list[tuple[int, int, int]]:
     """(start, end, key) of the byte runs of one text that may repeat elsewhere.
 
-    Of any 'window' gaps in a row the one with the least hash ends a chunk, so
-    every passage of more than 'window' lines has a boundary inside it that all
-    its copies share. A line with at least 'long_words' words is a chunk by
-    itself. A chunk counts if it has two lines that hold text, or a long one.
-    The 'window' lines on both sides of a boundary are runs too, each keyed with
-    the lines up to the boundary and the first one beyond it: they tell how far
-    a repeated passage reaches where it begins or ends inside a chunk.
+    Only lines that hold text count as lines; blank ones belong to the gap
+    between their neighbours. Of any 'window' gaps in a row the one with the
+    least hash ends a chunk, so every passage of more than 'window' lines has a
+    boundary inside it that all its copies share. A line with at least
+    'long_words' words is a chunk by itself. A chunk counts if it has two lines,
+    or a long one. The 'window' lines on both sides of a boundary are runs too,
+    each keyed with all bytes from the first line beyond the boundary: they tell
+    how far a repeated passage reaches where it begins or ends inside a chunk.
+    So every key covers at least two lines with text, or a long one.
     """
-    lines, bounds, at = text.split(b"\n"), [], 0
-    for line in lines:
-        bounds.append((at, min(len(text), at + len(line) + 1)))
+    lines, bounds, at = [], [], 0
+    for line in text.split(b"\n"):
+        if line.strip():
+            lines.append(line)
+            bounds.append((at, min(len(text), at + len(line) + 1)))
         at += len(line) + 1
+    if not lines:
+        return []
+
+    def key(a: int, b: int, kind: int) -> int:
+        """Hash of lines a to b and the gaps between them."""
+        return xxh3_64_intdigest(text[bounds[a][0] : bounds[b][0] + len(lines[b])], kind)
+
     hashes = [xxh3_64_intdigest(line) for line in lines]
     long = [len(line) >= 2 * long_words - 1 and len(line.split()) >= long_words for line in lines]
     gaps = [roll(a, b) for a, b in zip(hashes, hashes[1:])]
     close = {i for i in range(len(gaps)) if long[i] or long[i + 1]}
     close |= {min(range(i, i + window), key=gaps.__getitem__) for i in range(len(gaps) - window + 1)}
     ends = [i + 1 for i in sorted(close)] + [len(lines)]
-    runs = []
-    for a, b in zip([0, *ends], ends):
-        if long[a] or sum(bool(line.strip()) for line in lines[a:b]) > 1:
-            key = b - a
-            for h in hashes[a:b]:
-                key = roll(key, h)
-            runs.append((bounds[a][0], bounds[b - 1][1], key))
+    runs = [(bounds[a][0], bounds[b - 1][1], key(a, b - 1, 0)) for a, b in zip([0, *ends], ends) if long[a] or b - a > 1]
     for b in ends[:-1]:
-        for near, order in ((b, range(b - 1, max(-1, b - 1 - window), -1)), (b - 1, range(b, min(len(lines), b + window)))):
-            key = roll(hashes[near], near == b)
-            for i in order:
-                key = roll(key, hashes[i])
-                if lines[i].strip():
-                    runs.append((*bounds[i], key))
+        # A run takes the gap on the boundary's side along, which its key covers.
+        runs += [(bounds[i][0], bounds[i + 1][0], key(i, b, 1)) for i in range(max(0, b - window), b)]
+        runs += [(bounds[i - 1][1], bounds[i][1], key(b - 1, i, 2)) for i in range(b, min(len(lines), b + window))]
     return runs
 
 

@@ -102,6 +102,16 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert [out[i] for i in (6, 7, 8, 9)] == [source[i] for i in (6, 7, 8, 9)]
 
 
+def test_headings_between_blank_lines_stay_and_spaced_passages_go(spark):
+    passage = [prose(200 + i, 9) for i in range(12)]
+    docs = [(i, "\n\n".join([prose(i, 8), "References", prose(i + 20, 8), *(passage if i > 3 else []), prose(i + 40, 8), "Notes", ""])) for i in range(8)]
+    out = {r.doc_id: r.text for r in passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, text in docs:
+        own = [line for line in text.split("\n") if line and (i <= 4 or line not in passage)]
+        assert [line for line in out[i].split("\n") if line] == own
+    assert all(out[i] == text for i, text in docs[:5])
+
+
 def test_contamination_equals_brute_force(spark, texts):
     source = {r.doc_id: r.text for r in texts.collect()}
     items = [(1, " ".join(source[5].split()[3:40]).upper()), (2, "One, TWO!"), (3, None), (4, ""), (5, prose(500, 30)), (10, "one two"), (6, " ".join(source[47].split()[20_000:20_013]))]
