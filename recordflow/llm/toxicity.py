@@ -2,9 +2,10 @@
 
 A noisy channel turns each suspicious word back into plain letters: digits and
 signs may stand for letters, letters may be repeated, and words may be spelled
-out letter by letter. A Viterbi search picks the reading that a character
-language model of the whole collection finds likeliest. Words and word
-beginnings that labelled texts tie to toxicity then give the score.
+out letter by letter. A Viterbi search picks the reading, and the places where
+words end in it, that a language model of the whole collection finds likeliest:
+it knows the frequent words, and spells all others letter by letter. Words and
+word beginnings that labelled texts tie to toxicity then give the score.
 """
 
 from __future__ import annotations
@@ -27,9 +28,21 @@ LOOKALIKES = {
 }
 # Signs that may merely separate the letters of a word.
 SEPARATORS = set(".,-_*~'`^/\\:;=#&%")
-ENDINGS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+# Signs around words that are written plainly.
+PLAIN_ENDS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+# Signs at the ends of a word that can't be letters.
+ENDINGS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in LOOKALIKES)
 # Log probabilities of the channel: a letter written as a lookalike, repeated, or separated.
 SWAPPED, REPEATED, SEPARATED = math.log(0.05), math.log(0.05), math.log(0.02)
+# The same for a sign that is mere punctuation at the end of a word: usual there, or not.
+PUNCTUATION = {"!": math.log(0.3), "(": math.log(0.3), "<": math.log(0.1), "|": math.log(0.1), "@": math.log(0.01), "+": math.log(0.01)}
+STRAY = math.log(1e-6)
+# A word that is not among the frequent ones, and a word end without a space.
+UNKNOWN, JOINED = math.log(0.02), math.log(0.05)
+# Frequent words that the language model knows by themselves.
+VOCABULARY = 50_000
+# The search settles all but the last LAG letters each time it has read so many signs.
+PIECE, LAG = 256, 40
 SUSPICIOUS = r"[\x21-\x40\x5b-\x60\x7b-\x7e€£¥]|" + "|".join(3 * chr(c) for c in range(97, 123))
 # Letters a-z are 1 to 26, any other letter 27, all else 0.
 LETTERS = 28
@@ -38,10 +51,22 @@ CODES[[*range(65, 91)]] = CODES[[*range(97, 123)]] = np.arange(1, 27)
 CODES[128:] = LETTERS - 1
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Log probability of a letter after the two before it, from every text of 'docs'.
+@dataclass
+class Spelling:
+    """Log probabilities of a letter after the two before it, and of frequent words."""
+
+    letters: np.ndarray
+    words: dict[str, float]
+
+    def __post_init__(self):
+        self.beginnings = {w[:n] for w in self.words for n in range(len(w) + 1)}
 
-    The counts that reach the driver are at most 28 cubed sums.
+
+def letter_model(docs: DataFrame) -> Spelling:
+    """How words are spelled, from every text of 'docs'.
+
+    The counts that reach the driver are at most 28 cubed sums and those of the
+    most frequent words.
     """
 
     def count(batches):
@@ -61,72 +86,118 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     counts = counts.reshape(LETTERS, LETTERS, LETTERS)
     pair = counts.sum(0) + 0.5
     pair = pair / pair.sum(-1, keepdims=True)
-    return np.log((counts + 5 * pair) / (counts.sum(-1, keepdims=True) + 5))
+    letters = np.log((counts + 5 * pair) / (counts.sum(-1, keepdims=True) + 5))
+
+    def count_words(batches):
+        for batch in batches:
+            for step in steps(batch, "text"):
+                found = pc.value_counts(words(pc.utf8_lower(filled(step.column(0))))[0])
+                core = pc.ascii_trim(found.field("values"), PLAIN_ENDS)
+                plain = pc.match_substring_regex(core, r"^\p{L}{1,40}$")
+                yield pa.RecordBatch.from_arrays([core.filter(plain), found.field("counts").filter(plain)], names=["word", "n"])
+
+    often = docs.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    often = often.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    total = sum(r.n for r in often)
+    return Spelling(letters, {r.word: math.log(r.n / total) for r in often})
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: Spelling, spelled_out: bool = False) -> str:
     """The likeliest plain reading of a disguised word, in lower case.
 
     Every sign may be read as one of its lookalikes or, if it separates or
-    repeats letters, as nothing. The search keeps the best reading for each
-    pair of last letters.
+    repeats letters or is punctuation at an end of the word, as nothing. Words
+    may end at separators, and anywhere in letters that are 'spelled_out' one by
+    one; the reading has spaces there. The search keeps the best reading for
+    each beginning of a frequent word, and for each pair of last letters of
+    other words. Long input is settled piece by piece, with the last letters of
+    each piece left open.
     """
-
-    def code(letter):
-        return ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
-
-    best = {(0, 0, ""): (0.0, "")}
-    for sign in word:
+    letters, known, beginnings = model.letters, model.words, model.beginnings
+    inner = [i for i, sign in enumerate(word) if sign.isalnum()] or [len(word)]
+
+    def ended(key, cost):
+        """Cost of a reading whose last word ends here."""
+        start, a, b, _ = key
+        return cost + (known.get(start, -math.inf) if start is not None else letters[a, b, 0])
+
+    # A state: the beginning of a frequent word or None, the last two letters' codes of another word, the last letter.
+    fresh = [(("", 0, 0, ""), 0.0), ((None, 0, 0, ""), UNKNOWN)]
+    best, settled = {key: (cost, "") for key, cost in fresh}, []
+    for i, sign in enumerate(word):
         after: dict = {}
 
         def offer(key, cost, text):
             if key not in after or after[key][0] < cost:
                 after[key] = (cost, text)
 
-        for (a, b, last), (cost, text) in best.items():
-            if sign.isalpha():
-                readings = [(sign, 0.0)]
-                if sign == last:
-                    offer((a, b, last), cost + REPEATED, text)
-            else:
-                readings = [(x, SWAPPED) for x in LOOKALIKES.get(sign, "")]
-                if sign in SEPARATORS or not readings:
-                    offer((a, b, last), cost + SEPARATED, text)
+        alpha = sign.isalpha()
+        readings = [(sign, 0.0)] if alpha else [(x, SWAPPED) for x in LOOKALIKES.get(sign, "")]
+        nothing = None
+        if not alpha:
+            if sign in SEPARATORS or not readings:
+                nothing = SEPARATED
+            elif i < inner[0] or i > inner[-1]:
+                nothing = PUNCTUATION.get(sign, STRAY)
+        for key, (cost, text) in best.items():
+            start, a, b, last = key
+            if alpha and sign == last:
+                offer(key, cost + REPEATED, text)
+            # Of two equal stray signs at the end the second is no punctuation if the first was a letter.
+            doubled = nothing == STRAY and i > inner[0] and word[i - 1] == sign and last in LOOKALIKES.get(sign, "")
+            if nothing is not None and not doubled:
+                offer(key, cost + nothing, text)
             for letter, price in readings:
-                c = code(letter)
-                offer((b, c, letter), cost + price + model[a, b, c], text + letter)
+                if start is None:
+                    c = ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
+                    offer((None, b, c, letter), cost + price + letters[a, b, c], text + letter)
+                elif start + letter in beginnings:
+                    offer((start + letter, 0, 0, letter), cost + price, text + letter)
+        if i + 1 < len(word) and (spelled_out or nothing == SEPARATED):
+            cost, text = max((ended(k, c), t) for k, (c, t) in after.items())
+            if text and text[-1] != " " and cost > -math.inf:
+                for key, price in fresh:
+                    offer(key, cost + price + (JOINED if spelled_out else 0.0), text + " ")
         best = after
-    return max((cost + model[a, b, 0], text) for (a, b, _), (cost, text) in best.items())[1]
+        if i % PIECE == PIECE - 1:
+            # Frequent words may not go on, so a reading without one must stay.
+            sure = max(reading for key, reading in best.items() if key[0] is None)[1][:-LAG]
+            best = {k: (c, t[len(sure) :]) for k, (c, t) in best.items() if t.startswith(sure)}
+            settled.append(sure)
+    return ("".join(settled) + max((ended(k, c), t) for k, (c, t) in best.items())[1]).strip()
 
 
-def plain_words(texts: pa.Array, model: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def plain_words(texts: pa.Array, model: Spelling) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Restored words of all texts: the distinct words, each position's word, and words per text.
 
-    A run of four or more single letters counts as one spelled-out word, which
-    stands at the run's first position; the others read as empty words.
+    A run of four or more single letters counts as spelled out: its words stand
+    at the run's first position, and the others read as empty words.
     """
     found, counts = words(pc.utf8_lower(texts))
     coded = found.dictionary_encode()
     index, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-    core = pc.ascii_ltrim(pc.ascii_rtrim(distinct, ENDINGS), "\"'([{<*_-.,")
+    core = pc.ascii_trim(distinct, PLAIN_ENDS)
     out = core.to_pylist()
     odd = pc.and_(pc.match_substring_regex(core, SUSPICIOUS), pc.match_substring_regex(core, r"\p{L}")).to_numpy(zero_copy_only=False)
     for i in np.flatnonzero(odd):
-        # Longer strings are data, such as links and keys, not words.
-        if len(out[i]) <= 40:
-            out[i] = restore(out[i], model)
+        out[i] = restore(out[i], model)
     single = (pc.utf8_length(distinct).to_numpy() == 1)[index]
     text_of = np.repeat(np.arange(len(counts)), counts)
     edge = np.flatnonzero(np.concatenate([[True], (single[1:] != single[:-1]) | (text_of[1:] != text_of[:-1])])) if len(single) else np.zeros(0, int)
     ends = np.concatenate([edge[1:], [len(single)]]) if len(edge) else edge
     spelled_out = single[edge] & (ends - edge >= 4)
     for a, b in zip(edge[spelled_out], ends[spelled_out]):
-        spelled = "".join(distinct[int(i)].as_py() for i in index[a:b])
-        if b - a <= 40 and len(set(spelled)) > 2:
-            out += ["", restore(spelled, model)]
+        spelled = "".join(distinct.take(pa.array(index[a:b])).to_pylist())
+        if len(set(spelled)) > 2:
+            out += ["", restore(spelled, model, True)]
             index[a:b] = len(out) - 2
             index[a] = len(out) - 1
-    return pa.array(out, pa.string()), index, counts
+    # A reading of several words takes as many positions.
+    parts = [reading.split(" ") for reading in out]
+    size = np.array([len(p) for p in parts], np.int64)
+    each = size[index]
+    index = np.repeat((np.cumsum(size) - size)[index] - np.cumsum(each) + each, each) + np.arange(each.sum())
+    return pa.array([w for p in parts for w in p], pa.string()), index, sums(each, counts)
 
 
 def features(word: str) -> list[str]:
@@ -136,7 +207,7 @@ def features(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    letters: np.ndarray
+    letters: Spelling
     weights: dict[str, float]
     scale: np.ndarray
 

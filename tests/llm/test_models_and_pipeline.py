@@ -39,6 +39,19 @@ def test_disguised_words_are_restored(spark, data_root):
     assert [toxicity.restore(w, letters) for w in ("1d10t", "i.d.i.o.t", "stuuupid", "cl0wn", "plain")] == ["idiot", "idiot", "stupid", "clown", "plain"]
 
 
+def read_plainly(spark, data_root, text):
+    letters = toxicity.letter_model(queries.table(spark, os.path.join(data_root, "sf0.01"), "documents"))
+    distinct, index, _ = toxicity.plain_words(pa.array([text]), letters)
+    return [w for w in distinct.take(pa.array(index)).to_pylist() if w]
+
+
+def test_long_and_joined_spellings_are_read_word_by_word(spark, data_root):
+    # Made-up disguises.
+    text = f"{' '.join('youidiot')} stop {' '.join('stupidclown' * 60)} stop {'i' * 60}diot i{'-' * 50}diot {'.'.join('stupidclown' * 30)}"
+    found = Counter(read_plainly(spark, data_root, text))
+    assert found["idiot"] == 3 and found["stupid"] == found["clown"] == 90
+
+
 def test_samples_follow_their_probabilities(vocabulary):
     lattice = segmentation.build_lattice(pa.array(["abc"]), vocabulary)
     n = 30_000
