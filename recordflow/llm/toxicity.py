@@ -143,11 +143,11 @@ def restore(word: str, model: Spelling, spelled_out: bool = False) -> str:
             start, a, b, last = key
             if alpha and sign == last:
                 offer(key, cost + REPEATED, text)
-            # Of two equal stray signs at the end the second is no punctuation if the first was a letter.
+            # Equal stray signs at the end are all letters or all punctuation; '.' marks the latter.
             doubled = nothing == STRAY and i > inner[0] and word[i - 1] == sign and last in LOOKALIKES.get(sign, "")
             if nothing is not None and not doubled:
-                offer(key, cost + nothing, text)
-            for letter, price in readings:
+                offer((start, a, b, ".") if nothing == STRAY and i > inner[-1] else key, cost + nothing, text)
+            for letter, price in readings if last != "." else []:
                 if start is None:
                     c = ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
                     offer((None, b, c, letter), cost + price + letters[a, b, c], text + letter)
@@ -176,7 +176,7 @@ def plain_words(texts: pa.Array, model: Spelling) -> tuple[pa.Array, np.ndarray,
     found, counts = words(pc.utf8_lower(texts))
     coded = found.dictionary_encode()
     index, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-    core = pc.ascii_trim(distinct, PLAIN_ENDS)
+    core = pc.ascii_trim(distinct, ENDINGS)
     out = core.to_pylist()
     odd = pc.and_(pc.match_substring_regex(core, SUSPICIOUS), pc.match_substring_regex(core, r"\p{L}")).to_numpy(zero_copy_only=False)
     for i in np.flatnonzero(odd):

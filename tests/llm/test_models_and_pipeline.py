@@ -52,6 +52,11 @@ def test_long_and_joined_spellings_are_read_word_by_word(spark, data_root):
     assert found["idiot"] == 3 and found["stupid"] == found["clown"] == 90
 
 
+def test_signs_at_word_ends_are_letters_or_punctuation(spark, data_root):
+    # Made-up disguises.
+    assert read_plainly(spark, data_root, "a$$ (lown <lown, $tupid. (clown) idiot! stupid!!") == ["ass", "clown", "clown", "stupid", "clown", "idiot", "stupid"]
+
+
 def test_samples_follow_their_probabilities(vocabulary):
     lattice = segmentation.build_lattice(pa.array(["abc"]), vocabulary)
     n = 30_000
