@@ -192,3 +192,28 @@ def test_licences_come_from_notices_and_directories(spark):
     assert found["a/b/y.py"] == ("Apache-2.0", "notice", None)
     assert found["a/LICENSE"][:2] == ("MIT", "notice")
     assert found["z.py"] == found["ab/q.py"] == found[None] == (None, None, None)
+
+
+def test_wrapped_headers_name_their_own_licence(spark):
+    # Made-up source files with usual headers.
+    bsd = """/*
+ * Copyright A. Uthor
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice.
+"""
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published\n# by the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\ncode"
+    texts = {
+        "BSD-2-Clause": bsd + " */\ncode", "BSD-3-Clause": bsd + " * 3. The names may not be used to endorse or promote products derived\n *    from this software.\n */",
+        "GPL-3.0": gnu.format("", 3), "GPL-2.0": gnu.format("", 2), "AGPL-3.0": gnu.format("Affero ", 3), "LGPL-3.0": gnu.format("Lesser ", 3), "LGPL-2.1": gnu.format("Lesser ", 2.1),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", "CC-BY-4.0": "Licensed under CC BY 4.0",
+        "ISC": "// Permission to use, copy, modify, and/or distribute this software for any\n// purpose with or without fee is hereby granted, provided that the above\n// copyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released\ninto the public domain.",
+    }
+    rows = [(f"{name}/x", text) for name, text in texts.items()] + [(f"none/{i}", prose(i, 60)) for i in range(200)]
+    found = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/x"] for name in texts} == {name: name for name in texts}
+    assert not any(found[f"none/{i}"] for i in range(200))
