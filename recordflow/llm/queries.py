@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import contamination, language_model, near_duplicates, passages, quality, segmentation, toxicity, vector_search
+from recordflow.llm import alignment, contamination, language_model, main_text, near_duplicates, passages, quality, segmentation, toxicity, vector_codes, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,9 +23,9 @@ def held_out(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == 0
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """The SentencePiece model in 'folder', by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def vocabulary_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file in 'folder', by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def learn_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
@@ -81,3 +81,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     marked = docs.where(~held_out(5)).join(table(spark, folder, "labels").select("doc_id", F.col("quality")), "doc_id")
     scored = quality.score_quality(docs, quality.fit(docs, marked), "score", ["doc_id"])
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how its tokens in a byte-level and a SentencePiece vocabulary match."""
+    return alignment.align_tokens(table(spark, folder, "documents"), vocabulary_file(name="byte_bpe_50k.json"), vocabulary_file())
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four code bytes, with its error and that of its label."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
