@@ -10,9 +10,10 @@ token ids by groups, counts how often two ids meet in one group.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from recordflow.sources.storage import materialize
 
 # Entries that one block of a matrix product may add up at once.
 BLOCK = 2 << 20
-# Texts that a tokenizer encodes in one call; its results take about 100 bytes a token.
+# Texts that a tokenizer encodes in one call.
 CALL = 64
+# Bytes of text that are aligned at once; this takes about 150 bytes of memory per byte.
+ALIGNED_BYTES = 1 << 20
 
 
 @dataclass
@@ -88,21 +91,48 @@ def byte_level_signs() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+# How texts are cut before merging: English endings, words, numbers, signs, white space.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokens:
-    """A byte-level BPE vocabulary; texts are encoded as they are, after one space."""
+    """A byte-level BPE vocabulary whose ids follow the order of its merges; texts are encoded after one space.
+
+    Special tokens are left out, so their strings are ordinary text.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "", 1)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{path}: token ids must follow the order of the merges")
         signs = byte_level_signs()
-        names = {i: t for t, i in self.model.get_vocab().items()}
-        self.bytes = pa.array([bytes(signs[c] for c in names.get(i, "") if c in signs) for i in range(max(names) + 1)], pa.binary())
+        ranks = {bytes(signs[c] for c in token): i for token, i in model["vocab"].items()}
+        self.model = Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        spelled = {i: token for token, i in ranks.items()}
+        self.bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+        self.path = path
+
+    @cached_property
+    def patient(self):
+        """A slower encoder of the same vocabulary, which takes white space of any length."""
+        from tokenizers import Tokenizer
+
+        model = Tokenizer.from_file(self.path)
+        model.encode_special_tokens = True
+        return model
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int64) for e in self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encode_text(" " + t) for t in texts]
+
+    def encode_text(self, text: str) -> np.ndarray:
+        try:
+            return self.model.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        except ValueError:  # the pattern gives up on very long white space
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.int64)
 
 
 class PieceTokens:
@@ -221,7 +251,7 @@ def token_overlaps(docs: DataFrame, bytes_file: str, pieces_file: str, key: str
     def run(batches):
         tokenizers = [ByteTokens(bytes_file), PieceTokens(pieces_file)]
         for batch in batches:
-            for step in steps(batch, "text"):
+            for step in steps(batch, "text", ALIGNED_BYTES):
                 found = align(filled(step.column("text")), tokenizers)
                 before = [np.searchsorted(t, np.arange(found.texts + 1)).astype(np.int32) for t in found.text]
                 row, col = found.overlaps.rows, found.overlaps.idx
@@ -247,15 +277,15 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
 
     Texts that are null, empty or not spelled exactly by both vocabularies have
     zeros and an empty hash. Rows that repeat a key or a text count each. An
-    empty table gives an empty result. One text is never split: it takes about
-    300 bytes of memory per byte of text.
+    empty table gives an empty result. One text is never split.
 
     Texts are tokenized once. The id pairs of a step of texts are counted there,
     so the corpus-wide sums join one row per step and pair.
     """
     source = docs.select(F.col(f"`{key}`").alias("key"), "text")
     id_type = source.schema["key"].dataType.simpleString()
-    names = ["step", "key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "places", "times", "place", "pair", "n"]
+    result = ["n_a", "n_b", "n_groups", "n_links"]
+    names = ["step", "key", *result, "groups_sha256", "places", "times", "place", "pair", "n"]
     width = PieceTokens(pieces_file).model.get_piece_size()
 
     def encode(batches):
@@ -265,17 +295,24 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
         for batch in batches:
             for step in steps(batch, "text"):
                 number += 1
-                found = align(filled(step.column("text")), tokenizers)
-                links, text, first = id_links(found, width)
-                row = links.rows
-                pairs, place, n = np.unique(first[row] * width + links.idx, return_inverse=True, return_counts=True)
-                edge = np.searchsorted(text[row], np.arange(found.texts + 1)).astype(np.int32)
-                per_text = [np.bincount(x, minlength=found.texts) for x in (*found.text, found.groups)]
-                hashes = [hashlib.sha256(line).hexdigest() if line else "" for line in spell_groups(found, sizes)]
-                lists = [pa.ListArray.from_arrays(pa.array(edge), pa.array(x.astype(np.int32))) for x in (place, links.val)]
-                texts = [step.column("key"), *map(pa.array, per_text), pa.array(sums(links.val, np.diff(edge).astype(np.int64))), pa.array(hashes, pa.string()), *lists]
+                pairs, times, per_text = [], [], []
+                for part in steps(step, "text", ALIGNED_BYTES):
+                    found = align(filled(part.column("text")), tokenizers)
+                    links, text, first = id_links(found, width)
+                    row = links.rows
+                    pairs.append(first[row] * width + links.idx)
+                    times.append(links.val.astype(np.int32))
+                    hashes = [hashlib.sha256(line).hexdigest() if line else "" for line in spell_groups(found, sizes)]
+                    counts = [np.bincount(x, minlength=found.texts) for x in (*found.text, found.groups, text[row])]
+                    linked = sums(links.val, counts[3])
+                    per_text.append(pa.table([*counts[:3], linked, pa.array(hashes, pa.string()), counts[3]], names=[*result, "hash", "pairs"]))
+                pairs, place, n = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+                told = pa.concat_tables(per_text).combine_chunks()
+                edge = pa.array(np.concatenate([[0], np.cumsum(told["pairs"].to_numpy())]).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(edge, pa.array(x.astype(np.int32))) for x in (place, np.concatenate(times))]
+                texts = [step.column("key"), *[pa.concat_arrays(c.chunks) for c in told.columns[:5]], *lists]
                 listed = [pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(pairs), pa.array(n)]
-                for size, columns in ((found.texts, [*texts, *[pa.nulls(found.texts, x.type) for x in listed]]), (len(pairs), [*[pa.nulls(len(pairs), x.type) for x in texts], *listed])):
+                for size, columns in ((step.num_rows, [*texts, *[pa.nulls(step.num_rows, x.type) for x in listed]]), (len(pairs), [*[pa.nulls(len(pairs), x.type) for x in texts], *listed])):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), *columns], names=names)
 
     counted = "n_a long, n_b long, n_groups long, n_links long"
@@ -287,8 +324,6 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
     highest = counts.groupBy("a").agg(F.max("c").alias("most"))
     weighed = counts.join(highest, "a").select("pair", "c", (F.col("c") == F.col("most")).alias("best"))
     looked_up = listed.join(weighed, "pair").select(F.col("step").alias("chunk"), "place", "c", "best")
-    result = ["n_a", "n_b", "n_groups", "n_links"]
-
     def weigh(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["place"].to_numpy())
         c, best = known["c"].to_numpy()[order], known["best"].to_numpy()[order].astype(np.int64)

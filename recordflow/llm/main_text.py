@@ -61,6 +61,7 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int, int]] = []
         self.count: dict[str, int] = {}
+        self.has_article = False
         self.state = (REST, False)
         self.texts: list[list[str]] = [[], [], []]
         self.read(html)
@@ -118,6 +119,7 @@ class Page:
         outside = kind != MAIN and (tag == "header" or "header" in names or "masthead" in names)
         if kind == SITE or tag in ASIDE or outside or names & NAMES or given.get("role", "").lower() in ROLES or "hidden" in given:
             return SITE, False
+        self.has_article |= tag == "article"
         return (MAIN if tag == "article" else kind), False
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -183,7 +185,7 @@ def repeated_runs(words: list[str], page: np.ndarray) -> tuple[np.ndarray, np.nd
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """All rows of 'pages' with 'text' in place of the HTML: the blocks of the main text, joined by line feeds.
 
-    A page with an article that has text keeps the article without its menus,
+    A page with an article keeps the article without its menus,
     notices, adverts, forms and reader comments. Any other page keeps the blocks
     outside such parts, less those that consist of runs of RUN or more words which
     differing pages of its host hold too; if that leaves nothing, it is a copy and
@@ -206,9 +208,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
             for step in steps(batch, "html"):
                 text, unsure, starts, around = [], [], [], []
                 for html in filled(step.column("html")).to_pylist():
-                    blocks = Page(html).blocks
-                    article = [t for kind, t in blocks if kind == MAIN]
-                    text.append("\n".join(article) if article else None)
+                    page = Page(html)
+                    blocks, article = page.blocks, page.has_article or not page.blocks
+                    text.append("\n".join(t for kind, t in blocks if kind == MAIN) if article else None)
                     unsure.append(None if article else [t for kind, t in blocks if kind == REST])
                     outside = [(kind, t) for kind, t in blocks if kind != MAIN]
                     before = np.cumsum([0, *(len(t.split()) for _, t in outside)])
@@ -245,7 +247,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
             "rows": pa.ListArray.from_arrays(edges, pa.array(rows[asks])), "at": pa.ListArray.from_arrays(edges, pa.array(at[asks].astype(np.int32))),
         })
 
-    runs = dealt.groupBy("host", "part").applyInArrow(sort_suffixes, "host string, run string, least long, greatest long, rows array<long>, at array<int>")
+    # Dealt anew: the join above leaves all parts of a host in one task.
+    runs = dealt.repartition("host", "part").groupBy("host", "part").applyInArrow(sort_suffixes, "host string, run string, least long, greatest long, rows array<long>, at array<int>")
     runs = materialize(runs.withColumn("run", F.xxhash64("run", F.lit(1))).withColumn("asks", F.size("rows") > 0), "runs")
     shared = runs.groupBy("host", "run").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest")).where("least <> greatest").select("host", "run")
     found = runs.where("asks").join(shared, ["host", "run"]).select(F.explode(F.arrays_zip("rows", "at")).alias("spot"))

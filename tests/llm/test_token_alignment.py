@@ -12,7 +12,7 @@ from recordflow.llm import alignment
 FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 TEXTS = [
     "The river runs past the old mill.", "the river runs past the old mill", " two  spaces ", "<|endoftext|> <s> </s> hi", "日本語🎉🎉 é\0x", "=" * 3000, "aé" * 900, "", None, "\n\t",
-    "spelled otherwise: ▁", "ﬁ ½", "The river runs past the old mill.", "word " * 20_000,
+    "spelled otherwise: ▁", "ﬁ ½", "The river runs past the old mill.", "word " * 20_000, "a" + " " * 1_000_000,
 ]
 
 
