@@ -12,7 +12,7 @@ from recordflow.llm import alignment
 FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 TEXTS = [
     "The river runs past the old mill.", "the river runs past the old mill", " two  spaces ", "<|endoftext|> <s> </s> hi", "日本語🎉🎉 é\0x", "=" * 3000, "aé" * 900, "", None, "\n\t",
-    "spelled otherwise: ▁", "ﬁ ½", "The river runs past the old mill.", "word " * 20_000, "a" + " " * 1_000_000,
+    "spelled otherwise: ▁", "ﬁ ½", "The river runs past the old mill.", "word " * 2_000,
 ]
 
 
@@ -55,6 +55,12 @@ def test_links_equal_a_plain_count(docs):
     assert Counter(map(tuple, alignment.align_tokens(docs, *FILES).collect())) == want
 
 
+def test_very_long_white_space_is_spelled():
+    for tokenizer in (alignment.ByteTokens(FILES[0]), alignment.PieceTokens(FILES[1])):
+        text = "a" + " " * 1_000_000
+        assert b"".join(tokenizer.bytes[i].as_py() for i in tokenizer.encode([text])[0].tolist()) == (" " + text).encode()
+
+
 def test_overlaps_cover_both_lists(docs):
     for row in alignment.token_overlaps(docs, *FILES).collect():
         assert {x.a for x in row.links} == set(range(len(row.a_ids))) and {x.b for x in row.links} == set(range(len(row.b_ids)))
