@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
@@ -68,15 +69,23 @@ def count_rows(df: DataFrame, name: str = "line_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def conform(df: DataFrame, schema: Sequence[tuple[str, str]], required: Sequence[str] = ()) -> DataFrame:
-    """Give a result a declared, ordered schema; fail on a null in a required column."""
-    cols = []
-    for name, dtype in schema:
-        c = F.col(name).cast(dtype)
-        if name in required:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"null in required column {name}"))).otherwise(c)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+def conform(df: DataFrame, schema: str, required: Sequence[str] = ()) -> DataFrame:
+    """The table in the order of a declared schema ('name type, ...'), checked instead of converted.
+
+    A missing column or one of another type is refused at once. A null in a
+    required column stops the job that reads or writes the result.
+    """
+    declared = StructType.fromDDL(schema)
+    for field in declared:
+        found = df.schema[field.name].dataType if field.name in df.columns else None
+        if found != field.dataType:
+            raise TypeError(f"column {field.name} must be {field.dataType.simpleString()}, not {found.simpleString() if found else 'missing'}")
+
+    def checked(name: str) -> Column:
+        stop = F.raise_error(F.lit(f"null in required column {name}")).cast(declared[name].dataType)
+        return F.coalesce(F.col(name), stop).alias(name) if name in required else F.col(name)
+
+    return df.select(*[checked(f.name) for f in declared])
 
 
 def null_rows(df: DataFrame, columns: Sequence[str]) -> Column:

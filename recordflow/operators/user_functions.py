@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from recordflow.sources.storage import materialize
+
 
 def map_column(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: str, output: str, return_type: DataType | str) -> DataFrame:
     """One output value per input value, from a vectorised function on pandas Series."""
@@ -61,20 +63,31 @@ def combine_by_key(
     state_schema: StructType | str,
     output_schema: StructType | str,
     finish: Callable[[pd.DataFrame], pd.DataFrame],
+    most_states: int = 1000,
 ) -> DataFrame:
     """A user-defined mergeable aggregate: partial states, then merge and finish.
 
     create turns one Arrow batch into partial state rows per key (run
-    map-side, before any shuffle); merge folds all partial states of one key
+    map-side, before any shuffle); merge folds any partial states of one key
     into one state; finish turns merged states into results. Only partial
     states cross the shuffle, so a hot key sends one state per batch.
+
+    A key with more than most_states states is merged in levels: its states are
+    dealt to groups of about that size, whose merged states meet again. So no
+    call of merge holds more of them, however many batches there are.
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield create(batch)
 
-    states = df.mapInPandas(partial, state_schema)
+    states = materialize(df.mapInPandas(partial, state_schema), "states")
+    most = states.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    while most > most_states:
+        groups = -(-most // most_states)
+        dealt = states.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+        states = materialize(dealt.groupBy(key, "_group").applyInPandas(lambda pdf: merge(pdf.drop(columns="_group")), state_schema), "states")
+        most = groups
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
         return finish(merge(pdf))

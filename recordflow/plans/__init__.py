@@ -8,6 +8,11 @@ tables, and returns a lazy DataFrame; writer functions persist results.
 * customers: customer files (ingest, selection, merge, routing, snapshot, upsert)
 * orders: order, user and return lines (totals, groups, joins, key checks)
 * sessions: session log and stored sessions (recoding, conversion, reports)
+* viewing: sessions running at once, viewer retention, completion, next videos,
+  and the merged session store
+* spending: unusual order amounts and customer classes by sales
+* taste: taste groups, similar movies, fair ratings, means known at rating time,
+  mergeable rating samples
 * products: the operational product table (extract, counts, snapshot)
 * text_lines: line-level upper-casing and length keys
 * recommend: rating model and recommendations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import export_delimited
@@ -17,7 +17,7 @@ from recordflow.operators.ingest import Field, ingest_where
 from recordflow.operators.relational import drop_header, filter_equals, route
 from recordflow.plans.layouts import CUSTOMER_DISPLAY_HEADER, CUSTOMER_HEADER, parse_customers
 from recordflow.sources.readers import read_table
-from recordflow.sources.writers import header_row, write_lines, write_lines_with_header, write_routed
+from recordflow.sources.writers import header_row, write_lines, write_lines_with_header, write_parquet, write_routed
 
 CUSTOMER_COLUMNS = ["id", "name", "last_name", "city"]
 
@@ -178,6 +178,36 @@ def customer_file_quality_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+# ---------------------------------------------------------------- history
+
+
+def customer_versions(typed: DataFrame) -> DataFrame:
+    """Every version of each customer, with the files that brought and replaced it.
+
+    Files count in the order of their names. A customer's state in a file is the
+    greatest of its lines there by city, last name and name. A version starts
+    where the state differs from the one in the customer's file before, so a
+    state that comes back is a new version. An id has one row per file at most
+    when its files are put in order.
+    """
+    states = typed.groupBy("id", "source_file").agg(F.max(F.struct("city", "last_name", "name")).alias("state"))
+    files = Window.partitionBy("id").orderBy("source_file")
+    starts = states.withColumn("before", F.lag("state").over(files)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return starts.select(
+        "id", F.row_number().over(files).alias("version"), "state.name", "state.last_name", "state.city",
+        F.col("source_file").alias("first_file"), F.lead("source_file").over(files).alias("replaced_in_file"),
+    )
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers as they were, version by version."""
+    return customer_versions(typed_customers(_lines(spark, data_dir)))
+
+
+def write_customer_history(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    write_parquet(customer_history(spark, data_dir), out_path)
+
+
 # ----------------------------------------------------------------- upsert
 
 

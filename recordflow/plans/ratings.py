@@ -13,6 +13,7 @@ the per-movie rows meet the catalog. The hot movie thus never reaches a join.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -403,19 +404,19 @@ def mean_rating_per_release_year(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 25, block_size: int = 256) -> DataFrame:
-    """Movie pairs whose rater sets share at least min_common users, with Jaccard similarity.
+def rated_together(rated: DataFrame, min_common: int, carry: Sequence[str] = (), block_size: int = 256) -> DataFrame:
+    """Every pair of movies (movie_a < movie_b) that one user rated, a row per user.
+
+    'rated' has one row per user_id and movie_id; columns in 'carry' come along
+    as '<name>_a' and '<name>_b'. Movies with fewer than min_common raters are
+    left out, as no pair of theirs can have as many.
 
-    Each user's distinct movies are split into blocks of about block_size by a
-    hash of the movie id. Every (user, block x, block y) bucket with x <= y
-    holds the movies of blocks x and y only, and a pair is counted in the one
-    bucket matching its two blocks. A heavy user's pairs are thereby spread
-    over many bounded tasks instead of one group; all pairs still count.
+    Each user's movies are split into blocks of about block_size by a hash of
+    the movie id. Every (user, block x, block y) bucket with x <= y holds the
+    movies of blocks x and y only, and a pair stands in the one bucket matching
+    its two blocks. A heavy user's pairs are thereby spread over many bounded
+    tasks instead of one group; all pairs still count.
     """
-    # The distinct (user, movie) set feeds four branches below; it is written
-    # once to the cluster's checkpoint folder and read back.
-    rated = materialize(valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct(), "rated_pairs")
-    # A movie with fewer raters than a pair must share is in no pair of the result.
     raters = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
     rated = rated.join(raters, "movie_id", "left_semi")
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -424,12 +425,12 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
         "_b", F.pmod(F.xxhash64("movie_id"), F.col("_k")).cast("int")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_o")
-    replicated = with_block.select("user_id", "movie_id", "_b", other).select(
-        "user_id", "movie_id", "_b", F.least("_b", "_o").alias("_x"), F.greatest("_b", "_o").alias("_y")
+    replicated = with_block.select("user_id", "movie_id", *carry, "_b", other).select(
+        "user_id", "movie_id", *carry, "_b", F.least("_b", "_o").alias("_x"), F.greatest("_b", "_o").alias("_y")
     )
     a = replicated.alias("a")
     b = replicated.alias("b")
-    pairs = a.join(
+    return a.join(
         b,
         (F.col("a.user_id") == F.col("b.user_id"))
         & (F.col("a._x") == F.col("b._x"))
@@ -437,8 +438,16 @@ def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 2
         & (F.col("a.movie_id") < F.col("b.movie_id")),
     ).where(
         (F.least("a._b", "b._b") == F.col("a._x")) & (F.greatest("a._b", "b._b") == F.col("a._y"))
-    )
-    common = pairs.groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b")).agg(
+    ).select(*[F.col(f"{side}.{c}").alias(f"{name}_{side}") for side in "ab" for c, name in [("movie_id", "movie"), *zip(carry, carry)]])
+
+
+def co_rated_movie_pairs(spark: SparkSession, data_dir: str, min_common: int = 25, block_size: int = 256) -> DataFrame:
+    """Movie pairs whose rater sets share at least min_common users, with Jaccard similarity."""
+    # The distinct (user, movie) set feeds four branches below; it is written
+    # once to the cluster's checkpoint folder and read back.
+    rated = materialize(valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct(), "rated_pairs")
+    raters = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
+    common = rated_together(rated, min_common, block_size=block_size).groupBy("movie_a", "movie_b").agg(
         F.count(F.lit(1)).alias("common_users")
     ).where(F.col("common_users") >= min_common)
     ra = raters.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))

@@ -153,6 +153,19 @@ def test_combine_by_key_mean(spark):
     assert rows(out) == [(1, 4.0), (2, 5.0)]
 
 
+def test_combine_by_key_merges_many_states_in_levels(spark):
+    """No call of merge sees more than a few states, though one key has hundreds."""
+    df = spark.range(0, 300, 1, 60).selectExpr("0L AS k", "id AS v")
+    most = 8
+
+    def merge(pdf):
+        assert len(pdf) <= 2 * most, "too many states at once"
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "v": [pdf["v"].sum()]})
+
+    out = combine_by_key(df, "k", lambda b: b, merge, "k long, v long", "k long, v long", lambda s: s, most_states=most)
+    assert rows(out) == [(0, 300 * 299 // 2)]
+
+
 def test_map_groups_and_cogroups(spark):
     a = spark.createDataFrame([(1, 10), (1, 20), (2, 5)], "k long, v long")
     b = spark.createDataFrame([(1, "x"), (3, "y")], "k long, n string")
