@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
             both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).union(pairs.select("b", "a"))
         else:
             both = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        # Written first, so that Spark can split the join at a node with very many links.
+        least = materialize(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "least")
         moved = both.join(least, "u").select(F.col("m").alias("a"), F.when(F.col("v") > F.col("u"), F.col("v")).otherwise(F.col("u") if larger else F.col("v")).alias("b"))
         if not larger:
             moved = moved.union(least.select("m", "u"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.graphs import components
-from recordflow.llm.texts import sums, with_columns, words
+from recordflow.llm.texts import quoted, sums, with_columns, words
 from recordflow.sources.storage import materialize
 
 LOW_BITS = np.uint64(0x0101010101010101)
@@ -165,4 +165,4 @@ def keep_one(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
     groups = near_duplicates(numbered.select(rank.alias("__rank"), "text"), shingle, distance, key="__rank")
     kept = groups.where("__rank.row = component_id.row").select(F.col("__rank.row").alias("__row"))
-    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
+    return numbered.join(kept, "__row", "left_semi").select(*quoted(docs.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from recordflow.llm.texts import filled, steps
+from recordflow.llm.texts import filled, steps, undotted
 from recordflow.sources.storage import materialize
 
 # Size of a byte range that reaches to the end of its text.
@@ -80,6 +80,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     lose the same lines. An input column 'removed_bytes' is replaced.
     """
     docs = docs.drop("removed_bytes")
+    names, docs = docs.columns, docs.toDF(*map(undotted, docs.columns))
     print_ = F.xxhash64("text")
     ids = docs.select(F.col(key).alias("id"), print_.alias("print"), "text").where("text IS NOT NULL")
 
@@ -116,6 +117,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     same = keyed.join(placed, ["__id", "__print"], "left").mapInArrow(texts_of, "run long, bytes binary")
     equal = same.distinct().groupBy("run").count().where("count = 1").select("run")
     first = repeated.groupBy("run").agg(F.min(F.struct("id", "print", "start")).alias("first")).join(equal, "run")
+    # Written first, so that Spark can split the join when one passage stands in very many texts.
+    first = materialize(first, "first")
     later = repeated.join(first, "run").where(F.struct("id", "print", "start") != F.col("first"))
     cuts = later.groupBy("id", "print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
@@ -142,4 +145,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 2, long_words: int =
     left = F.transform(F.array(F.col("text").cast("binary")), pieces)[0]
     joined = joined.withColumn("__left", F.when(F.col("__kept").isNotNull(), left).otherwise(F.col("text")))
     removed = F.coalesce(F.octet_length("text") - F.octet_length("__left"), F.lit(0)).cast("long")
-    return joined.select(*[F.col("__left").alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("removed_bytes"))
+    return joined.select(*[F.col("__left").alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("removed_bytes")).toDF(*names, "removed_bytes")

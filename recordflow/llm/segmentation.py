@@ -10,6 +10,7 @@ probability, so the search only ever opens the branch that leads to the next sam
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,15 @@ class Lattice:
     share: np.ndarray  # probability of an edge, given its character
     end: np.ndarray  # last character of the unit, plus one, for each character
 
+    @cached_property
+    def others(self) -> np.ndarray:
+        """For each edge, the share of its character's other edges; added up, since 1 - share would round small ones away."""
+        large = self.share > 0.5
+        order = np.argsort(self.first, kind="stable")
+        order = order[self.count[order] > 0]
+        rest = np.add.reduceat(np.where(large, 0.0, self.share), self.first[order]) if len(order) else self.share
+        return np.where(large, np.repeat(rest, self.count[order]), 1 - self.share)
+
 
 def build_lattice(units: pa.Array, vocabulary: Vocabulary) -> Lattice:
     """All pieces that fit at each character, and their share of all segmentations from there on."""
@@ -275,8 +285,8 @@ def sample(lattice: Lattice, seed: np.ndarray, text: np.ndarray, unit: np.ndarra
         out.append(Ranked(texts, path, (running[begin + size] - running[begin])[texts]))
         paths.append((path, begin))
         step = np.arange(len(path.text)) - np.repeat(begin, size)
-        left = 1 - lattice.share[path.edge]
-        new = np.flatnonzero((step > shared[path.text]) & (left > 1e-9))
+        left = lattice.others[path.edge]
+        new = np.flatnonzero((step > shared[path.text]) & (left > 0))
         mine = path.text[new]
         value = np.concatenate([value, truncated(before[new] + np.log(left[new]), top[mine], uniform(seed[mine], step[new], np.full(len(new), (turn + 1) << 41)))])
         owner, source = np.concatenate([owner, mine]), np.concatenate([source, np.full(len(new), turn)])
@@ -300,8 +310,8 @@ def sample(lattice: Lattice, seed: np.ndarray, text: np.ndarray, unit: np.ndarra
             gone.append(edge)
             exits.append((t, old, first, s, edge))
             shared[t] = s
-            remaining = share.sum() - lattice.share[edge]
-            value[branch] = truncated(prefix[branch] + np.log(remaining), top[t], u2) if len(edges) > 1 and remaining > 1e-12 else -np.inf
+            remaining = share[np.array(edges) != edge].sum()
+            value[branch] = truncated(prefix[branch] + np.log(remaining), top[t], u2) if remaining > 0 else -np.inf
         if not exits:
             break
         path = leave(lattice, seed, text, word, unit, exits, turn + 1)

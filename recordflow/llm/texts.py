@@ -49,6 +49,16 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - counts]
 
 
+def quoted(names: Sequence[str]) -> list[str]:
+    """Column names as Spark takes them literally, dots included."""
+    return ["`" + n.replace("`", "``") + "`" for n in names]
+
+
+def undotted(name: str) -> str:
+    """A column name without dots, which Spark's Arrow functions would take for fields of a struct."""
+    return name.replace(".", "\u2024").replace("`", "'")
+
+
 def with_columns(
     df: DataFrame, work: Callable[[pa.Array], Sequence[pa.Array]], added: str, keep: Sequence[str] | None = None, text: str = "text"
 ) -> DataFrame:
@@ -59,7 +69,9 @@ def with_columns(
     """
     new = T.StructType.fromDDL(added)
     keep = [c for c in (df.columns if keep is None else keep) if c not in new.names]
-    source = df.select(*dict.fromkeys([*keep, text]))
+    source = df.select(*quoted(dict.fromkeys([*keep, text])))
+    source, returned = source.toDF(*map(undotted, source.columns)), [*keep, *new.names]
+    keep = [*map(undotted, keep)]
     schema = T.StructType([source.schema[c] for c in keep] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,4 +79,4 @@ def with_columns(
             for step in steps(batch, text):
                 yield pa.RecordBatch.from_arrays([step.column(c) for c in keep] + list(work(filled(step.column(text)))), names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*returned)

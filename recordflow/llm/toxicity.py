@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import filled, steps, sums, with_columns, words
+from recordflow.sources.storage import materialize
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
@@ -97,7 +98,8 @@ def letter_model(docs: DataFrame) -> Spelling:
                 yield pa.RecordBatch.from_arrays([core.filter(plain), found.field("counts").filter(plain)], names=["word", "n"])
 
     often = docs.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    often = often.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    # The limit is written before it is collected: a collected one takes this many rows from every task.
+    often = materialize(often.orderBy(F.desc("n"), "word").limit(VOCABULARY), "frequent-words").collect()
     total = sum(r.n for r in often)
     return Spelling(letters, {r.word: math.log(r.n / total) for r in often})
 

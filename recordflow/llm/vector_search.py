@@ -36,10 +36,10 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def exact_type(a: np.ndarray, b: np.ndarray) -> type:
-    """The fastest number type in which every inner product of rows of a and b is exact."""
+def exact_type(a: np.ndarray, b: np.ndarray, times: int = 1) -> type:
+    """The fastest number type in which 'times' every inner product of rows of a and b is exact."""
     largest = [max(abs(int(x.max(initial=0))), abs(int(x.min(initial=0)))) for x in (a, b)]
-    bound = largest[0] * largest[1] * max(1, a.shape[1])
+    bound = largest[0] * largest[1] * max(1, a.shape[1]) * times
     return np.float64 if bound < 1 << 53 else np.int64 if bound < 1 << 63 else object
 
 
@@ -49,7 +49,7 @@ def clamped(scores: np.ndarray) -> np.ndarray:
 
 def best_matches(
     vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0, slices: int = 2, key: str = "vec_id", vector: str = "embedding",
-    query_block: int = 2048, block: int = 8192,
+    query_block: int = 65_536, block: int = 8192,
 ) -> DataFrame:
     """(query_id, rank, <key>, score): the k rows with the highest scores for each query row.
 
@@ -89,7 +89,7 @@ def best_matches(
 
         def scan(asks: pa.Table, has: pa.Table) -> pa.Table:
             q, c = matrix(asks["part"], step), matrix(has["part"], step)
-            kind = exact_type(q, c)
+            kind = exact_type(q, c, slices)
             q, c = q.astype(kind), c.astype(kind)
             left, right = [], []
             for i in range(0, len(q) if len(c) else 0, 512):

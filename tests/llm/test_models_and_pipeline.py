@@ -89,3 +89,10 @@ def test_pipeline_on_odd_tables(spark, data_root):
         assert step(spark, docs, folder).columns == docs.columns
     out = corpus_pipeline.run(spark, folder)
     assert 0 < out.count() < docs.count() and out.where("NOT exact").count() == 0
+
+
+def test_unlikely_segmentations_are_sampled_too(spark):
+    """One letter has two segmentations, the second of them far less likely."""
+    df = spark.createDataFrame([(i, "a") for i in range(5)], "doc_id long, text string")
+    for row in segmentation.sample_segmentations(df, queries.vocabulary_file(), samples=3).collect():
+        assert len(set(map(tuple, row.pieces))) == len(row.pieces) == 2 and row.exact

@@ -217,3 +217,25 @@ def test_wrapped_headers_name_their_own_licence(spark):
     found = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert {name: found[f"{name}/x"] for name in texts} == {name: name for name in texts}
     assert not any(found[f"none/{i}"] for i in range(200))
+
+
+def test_search_leaves_room_for_its_own_factors(spark):
+    """Scores that fit a long are found even if they come near its end."""
+    rows = [(i, [1.02e7 + i, 1.0]) for i in range(12)]
+    got = vector_search.best_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(got, key=lambda r: r.rank)] == [(i + 1, 11 - i) for i in range(5)]
+
+
+def test_column_names_with_dots_pass_through(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5), (2, "", 6)], "doc_id long, text string, `a.b` int")
+    bench = spark.createDataFrame([("x", "two three")], "item_id string, text string")
+    for out in (contamination.find_contamination(docs, bench), passages.remove_repeated_passages(docs), near_duplicates.keep_one(docs)):
+        assert sorted(r["a.b"] for r in out.collect()) == [5, 6]
+
+
+def test_components_of_a_hub_with_many_links(spark):
+    from recordflow.llm.graphs import components
+
+    links = spark.range(1, 5000).selectExpr("0L AS a", "id AS b").union(spark.range(6000, 6010).selectExpr("id AS a", "id + 1 AS b"))
+    found = Counter(r.component for r in components(links).collect())
+    assert found == {0: 5000, 6000: 11}
