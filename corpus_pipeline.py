@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import contamination, near_duplicates, passages, queries, segmentation, toxicity
+from recordflow.llm.texts import quoted
 from recordflow.sources.storage import materialize
 
 
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with less than one word in twenty inside a benchmark window."""
     found = contamination.find_contamination(docs, queries.table(spark, sf_dir, "benchmark"))
-    return found.where(~contamination.is_contaminated()).select(*docs.columns)
+    return found.where(~contamination.is_contaminated()).select(*quoted(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,6 +79,18 @@ def iso_instant(c: Column | str) -> Column:
     return F.when(c.rlike(INSTANT_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
 
 
+def hour_window(ts: Column | str) -> tuple[Column, Column]:
+    """Start and end of the UTC clock hour of a timestamp.
+
+    The first and last hour that a timestamp can lie in end with the range of
+    timestamps.
+    """
+    seconds = F.unix_seconds(_col(ts))
+    start = seconds - F.pmod(seconds, F.lit(3600))
+    clamp = lambda s: F.timestamp_seconds(F.greatest(F.least(s, F.lit(_MAX_UNIX_SECONDS)), F.lit(-_MAX_UNIX_SECONDS)))
+    return clamp(start), clamp(start + 3600)
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

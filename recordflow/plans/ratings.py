@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.parse import utc_date
+from recordflow.functions.parse import hour_window, utc_date
 from recordflow.functions.text import utf16_length
 from recordflow.operators.aggregates import mean_state, merge_means
 from recordflow.operators.joins import enrich, enrich_aggregate, one_value_per_key
@@ -493,10 +493,9 @@ def on_time_ratings(ratings: DataFrame, allowed_lateness_seconds: int = 172800)
 def hourly_rating_counts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean per UTC clock hour of event time, leaving out lines over 48 hours late."""
     kept = on_time_ratings(valid_ratings(spark, data_dir))
-    return (
-        kept.groupBy(F.window("rated_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rating_count", "mean_rating")
+    start, end = hour_window("rated_at")
+    return kept.groupBy(start.alias("window_start"), end.alias("window_end")).agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
     )
 
 

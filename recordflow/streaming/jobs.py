@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.functions.parse import hour_window
 from recordflow.operators.ingest import Parsed
 from recordflow.plans.layouts import parse_order_amounts, parse_ratings, parse_sessions
 
@@ -213,12 +214,11 @@ def stream_hourly_rating_counts(
     kept = on_time_ratings(ratings, allowed_lateness_hours * 3600)
 
     def write_part(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.window("rated_at", "1 hour").alias("w")).agg(
+        start, end = hour_window("rated_at")
+        part = batch.groupBy(start.alias("window_start"), end.alias("window_end")).agg(
             F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("bigint")).alias("rating_sum")
         )
-        part.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rating_count", "rating_sum").write.parquet(
-            _new_version_path(table, batch_id)
-        )
+        part.write.parquet(_new_version_path(table, batch_id))
 
     writer = kept.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_part)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.plans import ratings
 from tests.conftest import rows
@@ -41,3 +42,14 @@ def test_strict_title_on_a_complete_catalog(spark, tmp_out):
     line = "7|Film (1994)|7-Mar-1994||u|" + "|".join("0" * 19)
     spark.createDataFrame([(line,)], "value string").write.parquet(os.path.join(tmp_out, "movie_lines.parquet"))
     assert rows(ratings.mean_rating_per_movie_strict_title(spark, tmp_out)) == [(7, "Film (1994)", 4.5)]
+
+
+def test_first_and_last_hours_of_all_time(spark):
+    from recordflow.functions.parse import hour_window, unix_seconds_to_timestamp
+
+    last = 9_223_372_036_854
+    seconds = spark.createDataFrame([(s,) for s in (0, 3599, -1, last, -last)], "s long")
+    ends = [F.unix_seconds(c) for c in hour_window(unix_seconds_to_timestamp(F.col("s")))]
+    assert [tuple(r) for r in seconds.select("s", *ends).collect()] == [
+        (0, 0, 3600), (3599, 0, 3600), (-1, -3600, 0), (last, last - last % 3600, last), (-last, -last, -last + last % 3600),
+    ]
