@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.texts import sums, with_columns
+from recordflow.llm.texts import quoted, with_columns
+from recordflow.sources.storage import materialize
 
 # Every byte as the search sees it: letters in lower case, digits and bytes of other scripts; the rest separates words.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -143,28 +144,59 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     case for A-Z. A window is 'window' consecutive words of an item; a shorter
     item is one window. New columns: n_words; n_hit, words inside any occurrence
     of a window; items, the ids with occurring windows as sorted strings. Null
-    texts have no words. The benchmark is a query set: it is searched for in
-    blocks of windows, each of bounded size, and every block sees every text.
+    texts have no words; repeated rows are searched each; without items nothing
+    is hit. The benchmark is a query set: it is read and searched for in blocks of
+    about 'block' windows, one after the other, so memory follows the block.
     """
     spark = docs.sparkSession
-    tables = [spark.sparkContext.broadcast(p) for p in pattern_blocks(benchmark, window, block)]
+    keep = docs.columns if keep is None else keep
+    blocks = pattern_blocks(benchmark, window, block)
+    patterns, following, passes, found = next(blocks, []), next(blocks, None), 0, docs
+    while True:
+        # The texts go through one block of windows at a time; only the last pass isn't written.
+        shared = spark.sparkContext.broadcast(patterns)
+        held = [*keep, *([] if following is None or "text" in keep else ["text"]), *[f"__{kind}{i}" for i in range(passes) for kind in ("spans", "items")]]
+        added = f"n_words long, __spans{passes} array<struct<start:int,end:int>>, __items{passes} array<string>"
+        found = with_columns(found, searcher(shared), added, held)
+        passes += 1
+        if following is None:
+            break
+        found = materialize(found, "searched")
+        shared.destroy()
+        patterns, following = following, next(blocks, None)
+
+    def joined(kind: str):
+        return F.array_sort(F.array_distinct(F.concat(*[f"__{kind}{i}" for i in range(passes)])))
+
+    # Spans in order; words up to 'upto' are counted already.
+    start = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).alias("upto"))
+    count = F.aggregate(joined("spans"), start, lambda s, x: F.struct(
+        (s["hit"] + F.greatest(F.lit(0), x["end"] - F.greatest(x["start"], s["upto"]))).alias("hit"), F.greatest(s["upto"], x["end"]).alias("upto")
+    ), lambda s: s["hit"])
+    kept = [c for c in keep if c not in ("n_words", "n_hit", "items")]
+    return found.select(*quoted(kept), "n_words", count.alias("n_hit"), joined("items").alias("items"))
+
+
+def searcher(shared):
+    """Finds a shared block of windows in texts: their words, the spans of words that windows cover, and the items."""
 
     def search(texts: pa.Array) -> list[pa.Array]:
         found = read_words(texts)
         begin = np.concatenate([[0], np.cumsum(found.counts)])
-        cover = np.zeros(begin[-1] + 1, np.int64)
+        spans: list[list] = [[] for _ in found.counts]
         items: list[set] = [set() for _ in found.counts]
-        hits = [(first, p.length, ids) for table in tables for p in table.value for first, ids in p.occurrences(found)]
-        if hits:
-            first = np.array([h[0] for h in hits])
-            np.add.at(cover, first, 1)
-            np.add.at(cover, first + np.array([h[1] for h in hits]), -1)
-            for text, (_, _, ids) in zip((np.searchsorted(begin, first, side="right") - 1).tolist(), hits):
-                items[text].update(ids)
-        hit = sums((np.cumsum(cover[:-1]) > 0).astype(np.int64), found.counts)
-        return [pa.array(found.counts, pa.int64()), pa.array(hit), pa.array([sorted(map(str, i)) for i in items], pa.list_(pa.string()))]
-
-    return with_columns(docs, search, "n_words long, n_hit long, items array<string>", keep)
+        hits = sorted(((first, p.length, ids) for p in shared.value for first, ids in p.occurrences(found)), key=lambda h: h[:2])
+        for text, (first, length, ids) in zip((np.searchsorted(begin, [h[0] for h in hits], side="right") - 1).tolist(), hits):
+            start = int(first - begin[text])
+            if spans[text] and start <= spans[text][-1]["end"]:
+                spans[text][-1]["end"] = max(spans[text][-1]["end"], start + length)
+            else:
+                spans[text].append({"start": start, "end": start + length})
+            items[text].update(map(str, ids))
+        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return [pa.array(found.counts, pa.int64()), pa.array(spans, span), pa.array([sorted(i) for i in items], pa.list_(pa.string()))]
+
+    return search
 
 
 def is_contaminated():

@@ -3,7 +3,8 @@
 Every word belongs to one class. A text's probability is the product of its
 class transitions and of each word's share of its class. Classes come from
 exchange clustering: units of words move to the class under which the counted
-class bigrams become likeliest, until few still move.
+class bigrams become likeliest, until few still move. Frequent words are units of
+their own; rarer ones share a unit with all words of the same ending.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +62,12 @@ def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
     return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int) -> np.ndarray:
-    """The class of each unit.
+def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int, few: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows another.
 
-    Each round half of the units may move. Per unit, Spark adds up how often it
+    Each round half of the units may move; it ends when units with less than the
+    share 'few' of all tokens moved in two rounds together, after 'rounds' at the
+    latest. Per unit, Spark adds up how often it
     follows and precedes each class; the unit then takes the class with the
     largest gain in the likelihood of the class bigrams, its own counts left out.
     """
@@ -74,6 +77,7 @@ def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int) -> np.nd
         total[r.b] = r.n
     of = np.zeros(n_units, np.int64)
     of[np.argsort(-total, kind="stable")] = np.arange(n_units) % classes
+    restless = [1.0, 1.0]
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(of)
 
@@ -101,7 +105,7 @@ def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int) -> np.nd
         bigrams = np.zeros((classes, classes))
         for r in counted.mapInArrow(add, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
             bigrams[r.a, r.b] = r.n
-        if turn == rounds - 1:
+        if turn == rounds - 1 or sum(restless) < few:
             break
 
         def move(batches):
@@ -126,9 +130,10 @@ def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int) -> np.nd
                     best.append(int(gain.argmax()))
                 yield pa.RecordBatch.from_arrays([pa.array(units, pa.int64()), pa.array(best, pa.int64())], names=["unit", "class"])
 
-        of = of.copy()
+        before, of = of, of.copy()
         for r in counted.mapInArrow(move, "unit long, class long").toLocalIterator():
             of[r.unit] = r["class"]
+        restless = [restless[1], total[of != before].sum() / max(total.sum(), 1)]
     return of, bigrams
 
 
@@ -147,15 +152,16 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
     def encode(batches):
         """Texts as places in their step's list of words, then that list with its counts."""
         schema = ["step", "key", "words", "place", "word", "n"]
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
             for step in steps(batch, "text", STEP_BYTES):
+                name += 1
                 found, counts = words(pc.ascii_lower(filled(step.column("text"))))
                 coded = pa.concat_arrays([found, pa.array([END])]).dictionary_encode()
                 place, rows = coded.indices.to_numpy()[:-1], len(coded.dictionary)
                 learns = step.column("learns").to_numpy(zero_copy_only=False)
                 n = np.bincount(place[np.repeat(learns, counts)], minlength=rows)
                 n[coded.indices[-1].as_py()] = learns.sum()
-                name = xxhash.xxh3_64_intdigest(repr((step.column("key")[0].as_py(), step.column("key")[-1].as_py(), len(counts), len(found)))) >> 1
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(place, pa.int32()))
                 none = lambda size, kind: pa.nulls(size, kind)
                 size = len(counts)
@@ -220,7 +226,7 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
             "base_score": sums(base[line], n), "score": total,
         })
 
-    looked_up = listed.join(counts.hint("shuffle_hash"), "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"))
+    looked_up = listed.join(counts, "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"))
     looked_up = looked_up.mapInArrow(classify, "step long, place int, c long, class int")
     texts = coded.where("words IS NOT NULL").select(F.col("step").alias("chunk"), "key", "words")
     columns = f"`{key}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -239,3 +239,27 @@ def test_components_of_a_hub_with_many_links(spark):
     links = spark.range(1, 5000).selectExpr("0L AS a", "id AS b").union(spark.range(6000, 6010).selectExpr("id AS a", "id + 1 AS b"))
     found = Counter(r.component for r in components(links).collect())
     assert found == {0: 5000, 6000: 11}
+
+
+def test_benchmark_blocks_give_the_result_of_one(spark, texts):
+    """Items are found in separate passes, and words that several of them cover count once."""
+    source = {r.doc_id: r.text for r in texts.collect()}
+    words = source[40].split()
+    items = [(f"i{n}", " ".join(words[n : n + 20])) for n in (0, 9, 15, 200)] + [("i5", source[7]), ("i6", None), ("i7", ""), ("i8", "one two")]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    whole, cut = (sorted(map(repr, contamination.find_contamination(texts, bench, block=b, keep=["doc_id"]).collect())) for b in (10**6, 10))
+    assert whole == cut and any("n_hit=55," in r for r in whole)
+
+
+def test_classes_predict_unseen_pairs_better_than_counts(spark):
+    """Adjectives precede nouns here; texts held out combine words that never met before."""
+    r = random.Random(6)
+    left, right = [f"l{i}" for i in range(12)], [f"r{i}" for i in range(12)]
+    rows = []
+    for i in range(600):
+        held = i % 10 == 0
+        pairs = [(a, b) for a in range(12) for b in range(12) if ((a + b) % 6 == 0) == held]
+        rows.append((i, " ".join(f"{left[a]} {right[b]}" for a, b in r.choices(pairs, k=10)), held))
+    df = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    out = [language_model.score_texts(df.repartition(n), ~F.col("held"), classes=4).join(df, "doc_id").where("held").agg(F.sum("score"), F.sum("base_score")).first() for n in (1, 3)]
+    assert out[0][0] == pytest.approx(out[1][0]) and out[0][0] > out[0][1] + 60 * 20 * 0.2
