@@ -3,8 +3,8 @@
 Keys are raw text and compare exactly ('0100345' differs from '100345').
 The hot customer holds a large share of all orders, so sums and counts rely on
 map-side partial aggregation, and joins keep the order lines on the streamed
-side: the user and return sides are broadcast when their size is proven
-small, otherwise adaptive execution splits skewed partitions.
+side. Spark chooses each join by the sides' measured size, and adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations

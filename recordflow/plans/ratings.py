@@ -153,9 +153,8 @@ def mean_rating_per_movie_strict_title(spark: SparkSession, data_dir: str) -> Da
 def enrich_ratings_with_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid rating line with its movie title, 'N/A' when the catalog lacks it.
 
-    The per-movie title table is broadcast when its row count is proven small,
-    so the rating lines (hot movie included) are never shuffled; beyond the
-    bound it is a shuffle join with adaptive skew splitting.
+    The join is Spark's choice by the measured size of the per-movie titles;
+    in a shuffle join, adaptive execution splits the hot movie's lines.
     """
     ratings = valid_ratings(spark, data_dir)
     titles = movie_titles(valid_catalog(spark, data_dir))
@@ -600,8 +599,7 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and catalog genre: ratings, mean, and the mean's lift over the user's overall mean.
 
     Lines are reduced to (sum, count) per user and movie before they meet the
-    (movie, genre) pairs, which are broadcast when their size is proven
-    small; a rating counts once in every genre of its movie.
+    (movie, genre) pairs; a rating counts once in every genre of its movie.
     """
     per_pair = valid_ratings(spark, data_dir).groupBy("user_id", "movie_id").agg(
         F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("c")
