@@ -1,10 +1,14 @@
 """Class-based bigram language model over all words of a collection.
 
-Every word belongs to one class. A text's probability is the product of its
-class transitions and of each word's share of its class. Classes come from
-exchange clustering: units of words move to the class under which the counted
-class bigrams become likeliest, until few still move. Frequent words are units of
-their own; rarer ones share a unit with all words of the same ending.
+A text's probability is the product, over its words, of the next word's class
+given the word before, and of the word's share of its class. Exchange clustering
+finds the classes: round by round every word moves to the class whose words
+follow most alike, until few still move. The word before counts by a group of its
+own, which is found in the same way from what follows it.
+
+Every word that occurs a few times chooses a class, so the model grows with the
+collection: words, their neighbours and classes are Spark tables. Memory holds
+only class tables and the words with a fixed share of all tokens.
 """
 
 from __future__ import annotations
@@ -25,11 +29,13 @@ END = "\n"  # the token that ends a text; words hold no white space
 SMALL = 0.1
 # Bytes of text that share one list of distinct words.
 STEP_BYTES = 16 << 20
+# Kinds of following word that tell groups apart: the most frequent units, and all others.
+FOLLOWERS = 256
 
 
 @dataclass
 class Units:
-    """Words that are frequent enough to have a class of their own choice, and endings for all others.
+    """Frequent words, and endings for all others, numbered from the most frequent word on.
 
     A unit holds at least the 'share' of all tokens it was chosen by, so there
     are at most 2 / share of them. Words with a rare ending form the last unit.
@@ -42,102 +48,105 @@ class Units:
         return np.fromiter((u if (u := get(w)) is not None else get("\t" + w[-3:], rest) for w in found), np.int64, len(found))
 
 
-def count_pairs(docs: DataFrame, units: Units) -> DataFrame:
-    """(a, b, n): how often unit b follows unit a; the end of a text also precedes its first word."""
-    shared = docs.sparkSession.sparkContext.broadcast(units)
+def neighbours(docs: DataFrame, units: Units, groups: np.ndarray | None = None) -> DataFrame:
+    """(item, near, n, c): how often each kind of neighbour stands beside an item, and the item's count.
+
+    Without 'groups', items are units and their neighbours the units that follow.
+    With the group of each unit, items are words and their neighbours the groups
+    before them. The end of a text also precedes its first word.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((units, groups))
 
     def count(batches):
-        units = shared.value
-        size = len(units.names) + 1
-        end = units.names[END]
+        units, groups = shared.value
+        names = pa.array([*units.names, "\t"])
         for batch in batches:
-            for step in steps(batch, "text", STEP_BYTES // 2):
+            for step in steps(batch, "text", STEP_BYTES):
                 found, counts = words(pc.ascii_lower(filled(step.column("text"))))
-                coded = found.dictionary_encode()
-                own = units.of(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(found) else np.zeros(0, np.int64)
-                line = np.concatenate([[end], np.insert(own, np.cumsum(counts), end)])
-                pairs, n = np.unique(line[:-1] * size + line[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], names=["a", "b", "n"])
+                coded = pa.concat_arrays([found, pa.array([END])]).dictionary_encode()
+                place, unit = coded.indices.to_numpy(), units.of(coded.dictionary.to_pylist())
+                line = np.concatenate([place[-1:], np.insert(place[:-1], np.cumsum(counts), place[-1])]).astype(np.int64)
+                if groups is None:
+                    items, item, near = names, unit[line[:-1]], np.minimum(unit, FOLLOWERS - 1)[line[1:]]
+                else:
+                    items, item, near = coded.dictionary, line[1:], groups[unit][line[:-1]]
+                pairs, n = np.unique(item * FOLLOWERS + near, return_counts=True)
+                yield pa.RecordBatch.from_arrays([items.take(pa.array(pairs // FOLLOWERS)), pa.array((pairs % FOLLOWERS).astype(np.int32)), pa.array(n)], names=["item", "near", "n"])
 
-    return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return gathered(docs.select("text").mapInArrow(count, "item string, near int, n long"))
 
 
-def exchange(pairs: DataFrame, n_units: int, classes: int, rounds: int, few: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class follows another.
+def gathered(pairs: DataFrame) -> DataFrame:
+    """One row per item with its kinds of neighbour, at most as many as there are groups or followers."""
+    pairs = pairs.groupBy("item", "near").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("item").agg(F.collect_list(F.struct("near", "n")).alias("p"), F.sum("n").alias("c")).select("item", "p.near", "p.n", "c")
+
+
+def counted(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """Neighbour counts of each item of a batch, one column per kind."""
+    near, n = batch.column("near"), batch.column("n")
+    row = np.repeat(np.arange(len(near)), pc.list_value_length(near).to_numpy())
+    return np.bincount(row * width + near.flatten().to_numpy(), n.flatten().to_numpy(), len(near) * width).reshape(-1, width)
+
+
+def best(counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """The class under which an item's neighbours are likeliest; equals go to the first."""
+    return np.round(counts @ likely, 6).argmax(1)
 
-    Each round half of the units may move; it ends when units with less than the
-    share 'few' of all tokens moved in two rounds together, after 'rounds' at the
-    latest. Per unit, Spark adds up how often it
-    follows and precedes each class; the unit then takes the class with the
-    largest gain in the likelihood of the class bigrams, its own counts left out.
-    """
-    spark = pairs.sparkSession
-    total = np.zeros(n_units)
-    for r in pairs.groupBy("b").agg(F.sum("n").alias("n")).toLocalIterator():
-        total[r.b] = r.n
-    of = np.zeros(n_units, np.int64)
-    of[np.argsort(-total, kind="stable")] = np.arange(n_units) % classes
-    restless = [1.0, 1.0]
-    for turn in range(rounds):
-        shared = spark.sparkContext.broadcast(of)
-
-        def around(batches):
-            for batch in batches:
-                a, b, n = (batch.column(i).to_numpy() for i in range(3))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([a, b])), pa.array(np.concatenate([shared.value[b] + classes, shared.value[a]])), pa.array(np.concatenate([n, n]))], names=["unit", "near", "n"]
-                )
 
-        near = pairs.mapInArrow(around, "unit long, near long, n long").groupBy("unit", "near").agg(F.sum("n").alias("n"))
-        counted = near.groupBy("unit").agg(F.collect_list("near").alias("near"), F.collect_list("n").alias("n"))
-        counted = materialize(counted, "contexts")
+def exchange(items: DataFrame, seeds: list[str], classes: int, width: int, rounds: int, few: float = 0.005) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster items by their neighbours; returns log shares (kind, class) and counts (class, kind).
 
-        def add(batches):
-            """Class bigram counts of a partition."""
-            out = np.zeros((classes, classes), np.int64)
+    Classes start as the seeds, one each. A round moves every item to its best
+    class and counts the classes anew, so the likelihood never falls. It ends when
+    items with less than the share 'few' of all tokens move, after 'rounds' at the
+    latest. Only class counts reach the driver.
+    """
+    spark = items.sparkSession
+    held = np.zeros((classes, width))
+    for r in items.where(F.col("item").isin(seeds)).collect():
+        held[seeds.index(r.item), r.near] = r.n
+    likely = None
+    for _ in range(rounds):
+        usual = (held.sum(0) + 1) / (held.sum() + width)
+        before, likely = likely, np.log((held + usual) / (held.sum(1, keepdims=True) + 1)).T
+        shared = spark.sparkContext.broadcast((before, likely))
+
+        def tally(batches):
+            before, likely = shared.value
+            out, moved = np.zeros((classes, width), np.int64), 0
             for batch in batches:
-                for u, near, n in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                    near, n = np.array(near), np.array(n)
-                    np.add.at(out[shared.value[u]], near[near >= classes] - classes, n[near >= classes])
+                counts = counted(batch, width)
+                own = best(counts, likely)
+                np.add.at(out, own, counts.astype(np.int64))
+                moved += int(counts[own != best(counts, before)].sum() if before is not None else counts.sum())
             a, b = np.nonzero(out)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(out[a, b])], names=["a", "b", "n"])
-
-        bigrams = np.zeros((classes, classes))
-        for r in counted.mapInArrow(add, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
-            bigrams[r.a, r.b] = r.n
-        if turn == rounds - 1 or sum(restless) < few:
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(a, -1)), pa.array(np.append(b, 0)), pa.array(np.append(out[a, b], moved))], names=["class", "near", "n"])
+
+        held, moved = np.zeros((classes, width)), 0
+        for r in items.select("near", "n").mapInArrow(tally, "class long, near long, n long").groupBy("class", "near").agg(F.sum("n").alias("n")).collect():
+            if r["class"] < 0:
+                moved = r.n
+            else:
+                held[r["class"], r.near] = r.n
+        if moved <= few * held.sum():
             break
+    return likely, held
 
-        def move(batches):
-            """The best class of each unit whose turn it is."""
-            margin = bigrams.sum(0)
-            for batch in batches:
-                units, best = [], []
-                for u, near, n in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                    if (u + turn) % 2:
-                        continue
-                    near, n = np.array(near), np.array(n, float)
-                    after, before, own = np.zeros(classes), np.zeros(classes), shared.value[u]
-                    after[near[near >= classes] - classes], before[near[near < classes]] = n[near >= classes], n[near < classes]
-                    size = before.sum()
-                    into, out, members = bigrams.T + 0.5, bigrams + 0.5, np.tile(margin, 1) + 1.0
-                    into, out = into.copy(), out.copy()
-                    into[own] = np.maximum(into[own] - before, 0.5)
-                    out[own] = np.maximum(out[own] - after, 0.5)
-                    members[own] = max(members[own] - size, 1.0)
-                    gain = np.log(into) @ before + np.log(out) @ after - 2 * size * np.log(members)
-                    units.append(u)
-                    best.append(int(gain.argmax()))
-                yield pa.RecordBatch.from_arrays([pa.array(units, pa.int64()), pa.array(best, pa.int64())], names=["unit", "class"])
-
-        before, of = of, of.copy()
-        for r in counted.mapInArrow(move, "unit long, class long").toLocalIterator():
-            of[r.unit] = r["class"]
-        restless = [restless[1], total[of != before].sum() / max(total.sum(), 1)]
-    return of, bigrams
-
-
-def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5, rounds: int = 8, key: str = "doc_id") -> DataFrame:
+
+def chosen(items: DataFrame, likely: np.ndarray) -> DataFrame:
+    """The best class of each item, as (item, class)."""
+    shared = items.sparkSession.sparkContext.broadcast(likely)
+
+    def choose(batches):
+        for batch in batches:
+            own = best(counted(batch, len(shared.value)), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(own.astype(np.int32))], names=["item", "class"])
+
+    return items.select("item", "near", "n").mapInArrow(choose, "item string, class int")
+
+
+def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5, least: int = 3, rounds: int = 30, key: str = "doc_id") -> DataFrame:
     """Log10 probabilities of every whole text under a model learned from the rows where 'learns' holds.
 
     Texts are lower-cased (A-Z) and split at white space; one end follows the
@@ -145,6 +154,9 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
     learning texts hold), train_tokens, base_score (a unigram model with 0.1
     added to every count and one unseen word) and score (this model). Null texts
     count as empty. Without any learning text both models know only the unseen word.
+    Words that the learning texts hold 'least' times choose their own class; rarer
+    ones go with all rare words of the same ending. Repeated rows and null keys
+    each get a row of their own.
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(learns, F.lit(False)).alias("learns"), "text")
     id_type = source.schema["key"].dataType.simpleString()
@@ -176,41 +188,70 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     tokens, distinct = size.tokens, size.words
 
-    least = max(1.0, share * tokens)
-    frequent = [r.word for r in counts.where(F.col("c") >= least).select("word").collect()]
-    endings = counts.where(F.col("c") < least).groupBy(F.expr("right(word, 3)").alias("ending")).agg(F.sum("c").alias("c")).where(F.col("c") >= least)
-    units = Units({w: i for i, w in enumerate(dict.fromkeys([END, *sorted(frequent), *sorted("\t" + r.ending for r in endings.collect())]))})
-    pairs = materialize(count_pairs(source.where("learns"), units), "pairs")
-    of, bigrams = exchange(pairs, len(units.names) + 1, classes, rounds)
-
-    def emissions(batches):
-        """Tokens and words of each class."""
-        out = np.zeros((classes, 2), np.int64)
+    enough = max(1.0, share * tokens)
+    frequent = sorted((-r.c, r.word) for r in counts.where((F.col("c") >= enough) & (F.col("word") != END)).collect())
+    endings = counts.where(F.col("c") < enough).groupBy(F.expr("right(word, 3)").alias("ending")).agg(F.sum("c").alias("c")).where(F.col("c") >= enough)
+    names = [END, *(w for _, w in frequent), *sorted("\t" + r.ending for r in endings.collect())]
+    units = Units({w: i for i, w in enumerate(names)})
+
+    learned = source.where("learns")
+    followed = materialize(neighbours(learned, units), "followed")
+    likely, _ = exchange(followed, names[:classes], classes, FOLLOWERS, rounds)
+    groups = np.zeros(len(names) + 1, np.int64)
+    for r in chosen(followed, likely).toLocalIterator():
+        groups[units.names.get(r.item, len(names))] = r["class"]
+
+    preceded = materialize(neighbours(learned, units, groups), "preceded")
+    rare = F.col("c") < least
+    shared_units = docs.sparkSession.sparkContext.broadcast(units)
+
+    def by_ending(batches):
+        """Rare words under the name of their ending."""
+        names = shared_units.value.names
+        for batch in batches:
+            ending = ["\t" + w[-3:] for w in batch.column("item").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([e if e in names else "\t" for e in ending], pa.string()), *batch.columns[1:]], names=["item", "near", "n"])
+
+    scarce = preceded.where(rare).select("item", F.explode(F.arrays_zip("near", "n")).alias("p")).select("item", "p.near", "p.n")
+    scarce = materialize(gathered(scarce.mapInArrow(by_ending, "item string, near int, n long")), "endings")
+    likely, bigrams = exchange(preceded.where(~rare).unionByName(scarce), names[:classes], classes, classes, rounds)
+    endings = np.full(len(names) + 1, bigrams.sum(1).argmax())
+    for r in chosen(scarce, likely).toLocalIterator():
+        endings[units.names.get(r.item, len(names))] = r["class"]
+    shared = docs.sparkSession.sparkContext.broadcast((units, groups, endings, likely))
+
+    def settle(batches):
+        """The class of every learned word."""
+        units, _, endings, likely = shared.value
         for batch in batches:
-            own = of[units.of(batch.column("word").to_pylist())]
-            out[:, 0] += np.bincount(own, batch.column("c").to_numpy(), classes).astype(np.int64)
-            out[:, 1] += np.bincount(own, minlength=classes)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), pa.array(out[:, 0]), pa.array(out[:, 1])], names=["class", "tokens", "words"])
+            own, few = best(counted(batch, classes), likely), np.flatnonzero(batch.column("c").to_numpy() < least)
+            own[few] = endings[units.of(batch.column("item").take(pa.array(few)).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("item"), batch.column("c"), pa.array(own.astype(np.int32))], names=["word", "c", "class"])
 
+    known = materialize(preceded.mapInArrow(settle, "word string, c long, class int"), "classes")
     held = np.zeros((classes, 2))
-    for r in counts.mapInArrow(emissions, "class long, tokens long, words long").groupBy("class").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
+    for r in known.groupBy("class").agg(F.sum("c").alias("tokens"), F.count("*").alias("words")).collect():
         held[r["class"]] = r.tokens, r.words
-    # Transitions lean on the classes' own shares where a class was seen little.
+    # Transitions lean on the classes' own shares where a group was seen little.
+    bigrams = bigrams.T
     own_share = (bigrams.sum(0) + 1) / (bigrams.sum() + classes)
     moves = np.log10((bigrams + 10 * own_share) / (bigrams.sum(1, keepdims=True) + 10))
-    shared = docs.sparkSession.sparkContext.broadcast((units, of, held, moves))
+    tables = docs.sparkSession.sparkContext.broadcast((held, moves))
 
     def classify(batches):
-        units, of, _, _ = shared.value
+        """The class of each word, unseen ones by their ending, and its group as the word before another."""
+        units, groups, endings, _ = shared.value
         for batch in batches:
-            own = of[units.of(batch.column("word").to_pylist())].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.select(["step", "place", "c"]).columns, pa.array(own)], names=["step", "place", "c", "class"])
+            unit, own = units.of(batch.column("word").to_pylist()), pc.fill_null(batch.column("class"), -1).to_numpy()
+            own = np.where(own < 0, endings[unit], own)
+            columns = [*batch.select(["step", "place", "c"]).columns, pa.array((groups[unit] * classes + own).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["step", "place", "c", "class"])
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        _, _, held, moves = shared.value
+        held, moves = tables.value
         order = np.argsort(known["place"].to_numpy())
         c = known["c"].to_numpy()[order].astype(float)
-        own = known["class"].to_numpy()[order]
+        group, own = np.divmod(known["class"].to_numpy()[order], classes)
         base = np.log10((c + SMALL) / (tokens + SMALL * (distinct + 1)))
         emit = np.log10((c + SMALL) / (held[own, 0] + SMALL * (held[own, 1] + 1)))
         end = len(own) - 1  # every step lists the end last
@@ -220,13 +261,13 @@ def score_texts(docs: DataFrame, learns, classes: int = 64, share: float = 2e-5,
         line = np.insert(lists.flatten().to_numpy().astype(np.int64), np.cumsum(n), end)
         before = np.concatenate([[end], line[:-1]]).astype(np.int64)
         n = n.astype(np.int64) + 1
-        total = sums(moves[own[before], own[line]] + emit[line], n)
+        total = sums(moves[group[before], own[line]] + emit[line], n)
         return pa.table({
             key: texts["key"], "n_tokens": n, "n_known": sums((c[line] > 0).astype(np.int64), n), "train_tokens": np.full(len(n), tokens, np.int64),
             "base_score": sums(base[line], n), "score": total,
         })
 
-    looked_up = listed.join(counts, "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"))
+    looked_up = listed.join(known, "word", "left").select("step", "place", "word", F.coalesce("c", F.lit(0)).alias("c"), "class")
     looked_up = looked_up.mapInArrow(classify, "step long, place int, c long, class int")
     texts = coded.where("words IS NOT NULL").select(F.col("step").alias("chunk"), "key", "words")
     columns = f"`{key}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

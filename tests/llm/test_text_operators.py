@@ -147,6 +147,66 @@ def test_language_model_counts_and_beats_unigrams(texts):
     assert all(math.isfinite(r.score) for r in rows)
 
 
+def cluster(items, seeds, classes, width):
+    """Plain exchange clustering: the class of each item, and how often each class has each neighbour."""
+    held, old = [dict(items.get(s, {})) for s in seeds] + [{}] * (classes - len(seeds)), None
+    while True:
+        usual = [sum(h.get(k, 0) for h in held) + 1 for k in range(width)]
+        usual = [u / sum(usual) for u in usual]
+        gain = lambda near, h: round(sum(n * math.log((h.get(k, 0) + usual[k]) / (sum(h.values()) + 1)) for k, n in near.items()), 6)
+        of = {i: max(range(classes), key=lambda c: (gain(near, held[c]), -c)) for i, near in items.items()}
+        held = [sum((Counter(items[i]) for i in items if of[i] == c), Counter()) for c in range(classes)]
+        moved = sum(sum(near.values()) for i, near in items.items() if old is None or old[i] != of[i])
+        if moved <= 0.005 * sum(sum(h.values()) for h in held):
+            return of, held
+        old = of
+
+
+def test_language_model_equals_plain_version(spark):
+    r = np.random.default_rng(3)
+    nouns, verbs = [f"n{i}{e}" for i in range(12) for e in ("ing", "er")], [f"v{i}ed" for i in range(9)]
+    lines = [" ".join(w for _ in range(r.integers(0, 9)) for w in (r.choice(nouns), r.choice(verbs))) for _ in range(120)]
+    rows = [(i, t) for i, t in enumerate([*lines, "", None, lines[0], "unseen n0er words", "rarest v1ed"])]
+    learns, classes, share = (lambda i: i % 4 != 3), 3, 0.02
+    line = {i: [*tokens(t), "\n"] for i, t in rows}
+    c = Counter(w for i, t in line.items() if learns(i) for w in t)
+    total = sum(c.values())
+    own = sorted((w for w in c if c[w] >= share * total and w != "\n"), key=lambda w: (-c[w], w))
+    ends = Counter()
+    for w in c:
+        ends[w[-3:]] += c[w] if c[w] < share * total else 0
+    names = ["\n", *own, *sorted("\t" + e for e in ends if ends[e] >= share * total)]
+    unit = lambda w: w if w in names else "\t" + w[-3:] if "\t" + w[-3:] in names else "\t"
+    pairs = [p for i, t in line.items() if learns(i) for p in zip(["\n", *t], t)]
+    followed, preceded = {}, {}
+    for a, b in pairs:
+        followed.setdefault(unit(a), Counter())[names.index(unit(b)) if unit(b) in names else len(names)] += 1
+    group, _ = cluster(followed, names[:classes], classes, language_model.FOLLOWERS)
+    for a, b in pairs:
+        rare = "\t" + b[-3:]
+        preceded.setdefault(b if c[b] >= 3 else rare if rare in names else "\t", Counter())[group[unit(a)]] += 1
+    of, held = cluster(preceded, names[:classes], classes, classes)
+    largest = max(range(classes), key=lambda k: (sum(held[k].values()), -k))
+
+    def class_of(w):
+        rare = "\t" + w[-3:]
+        return of[w] if c[w] >= 3 else of.get(rare if rare in names else "\t", largest)
+
+    size, members = Counter(), Counter(map(class_of, c))
+    for w in c:
+        size[class_of(w)] += c[w]
+
+    def log_probability(a, b):
+        g, k = group.get(unit(a), 0), class_of(b)
+        usual = (sum(held[k].values()) + 1) / (total + classes)
+        move = (held[k][g] + 10 * usual) / (sum(h[g] for h in held) + 10)
+        return math.log10(move * (c[b] + 0.1) / (size[k] + 0.1 * (members[k] + 1)))
+
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 3, classes=classes, share=share)
+    found = {r.doc_id: r.score for r in found.collect()}
+    assert found == pytest.approx({i: sum(log_probability(a, b) for a, b in zip(["\n", *t], t)) for i, t in line.items()})
+
+
 @pytest.mark.parametrize("slices", [1, 2, 3])
 def test_search_equals_brute_force(spark, slices):
     r = np.random.default_rng(1)
