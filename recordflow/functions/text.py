@@ -62,6 +62,11 @@ def upper_full(c: Column | str) -> Column:
     return F.collate(F.upper(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
 
 
+def lower_full(c: Column | str) -> Column:
+    """Full Unicode lower-case mapping, independent of the JVM locale; accents stay."""
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
+
+
 def _text_or_null(c: Column | str) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
 

@@ -12,11 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import export_delimited
+from recordflow.functions.text import export_delimited, lower_full
+from recordflow.operators.graphs import components
 from recordflow.operators.ingest import Field, ingest_where
 from recordflow.operators.relational import drop_header, filter_equals, route
 from recordflow.plans.layouts import CUSTOMER_DISPLAY_HEADER, CUSTOMER_HEADER, parse_customers
 from recordflow.sources.readers import read_table
+from recordflow.sources.storage import materialize
 from recordflow.sources.writers import header_row, write_lines, write_lines_with_header, write_parquet, write_routed
 
 CUSTOMER_COLUMNS = ["id", "name", "last_name", "city"]
@@ -208,6 +210,49 @@ def write_customer_history(spark: SparkSession, data_dir: str, out_path: str) ->
     write_parquet(customer_history(spark, data_dir), out_path)
 
 
+# ------------------------------------------------------------- duplicates
+
+
+def same_customers(customers: DataFrame) -> DataFrame:
+    """Customers of one city whose full names are equal or one edit apart, in groups.
+
+    An edit adds, removes or replaces one character. Case and outer spaces don't
+    count, accents do. A group holds all customers that such matches connect, and
+    is named by its least id; customers without a match, first or last name are
+    left out. 'customers' has one row per id.
+
+    Names one edit apart share what is left when one character goes, so names meet
+    by equal keys and are never compared pair by pair: names that leave the same
+    rest at the same place differ in that character only, and a name that equals
+    another's rest lacks one character.
+    """
+    plain = {c: lower_full(F.trim(c)) for c in ("name", "last_name", "city")}
+    read = customers.select(*CUSTOMER_COLUMNS, plain["city"].alias("place"), plain["name"].alias("_first"), plain["last_name"].alias("_last"))
+    read = read.where((F.col("_first") != "") & (F.col("_last") != "") & F.col("place").isNotNull())
+    read = materialize(read.select(*CUSTOMER_COLUMNS, "place", F.concat_ws(" ", "_first", "_last").alias("full")), "customers")
+    names = materialize(read.groupBy("place", "full").agg(F.min("id").alias("node"), F.count("*").alias("members")), "names")
+
+    def short(text):
+        """Long names travel as digests."""
+        return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text)
+
+    rest = F.concat(F.expr("substring(full, 1, at - 1)"), F.expr("substring(full, at + 1)"))
+    rests = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("full")))).select("place", "node", "at", short(rest).alias("rest"))
+    # At most one name for each character that can stand in the gap.
+    replaced = rests.groupBy("place", "at", "rest").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
+    replaced = replaced.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
+    whole = names.select("place", short(F.col("full")).alias("rest"), F.col("node").alias("a"))
+    removed = rests.join(whole, ["place", "rest"]).select("a", F.col("node").alias("b"))
+    linked = components(replaced.union(removed))
+    groups = names.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("members") > 1))
+    return read.join(groups.select("place", "full", F.coalesce("component", "node").alias("group_id")), ["place", "full"]).select("group_id", *CUSTOMER_COLUMNS)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers registered under several ids, misspelt names included, so that their records can be merged."""
+    return same_customers(customer_history(spark, data_dir).where("replaced_in_file IS NULL"))
+
+
 # ----------------------------------------------------------------- upsert
 
 
