@@ -9,7 +9,6 @@ from recordflow.streaming.jobs import (
     read_hourly_rating_counts,
     read_mean_rating_per_movie,
     read_order_totals,
-    read_sink,
     stream_hourly_rating_counts,
     stream_ingest_ratings,
     stream_mean_rating_per_movie,
@@ -22,7 +21,6 @@ __all__ = [
     "read_hourly_rating_counts",
     "read_mean_rating_per_movie",
     "read_order_totals",
-    "read_sink",
     "stream_hourly_rating_counts",
     "stream_ingest_ratings",
     "stream_mean_rating_per_movie",

@@ -1,12 +1,12 @@
 """Streaming jobs over landing folders of rating drops, session files and order lines.
 
 Sources are folders where new columnar files land (the raw-line schemas of
-the batch tables). Three sink patterns give exactly-once results:
+the batch tables). Two sink patterns give exactly-once results:
 
 * File sink: Spark's file sink records each finished batch in its metadata
   log; a restarted query replays an unfinished batch and readers of the sink
-  folder only see committed files. Typed rows and the quarantine go to the
-  two partitions 'outcome=valid' and 'outcome=quarantine' of one sink.
+  folder only see committed files. Typed rows and the quarantine are two
+  tables, each written by a query with its own progress.
 * Partial sums: each batch writes only its own sums and counts as a folder
   'v=<batch id>-<token>'. Readers add up one complete folder per batch, so a
   replayed batch counts once and a batch costs no more as the table ages.
@@ -38,69 +38,49 @@ def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None
     return reader.parquet(folder)
 
 
-def _outcomes(parsed: Parsed) -> DataFrame:
-    """Typed rows and quarantined lines in one table; headers that the layout drops are in neither."""
-    good = F.col(parsed.status) == "valid"
-    cols = [F.when(good, F.col(c)).alias(c) for c in parsed.typed]
-    raw = [F.when(~good, F.col(c)).alias("raw_" + c) for c in parsed.raw]
-    reason = F.when(~good, F.col(parsed.status)).alias("reason")
-    outcome = F.when(good, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome")
-    kept = parsed.checked.where(F.col(parsed.status) != "header") if parsed.drops_header else parsed.checked
-    return kept.select(*cols, *raw, reason, outcome)
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("outcome")
-        .outputMode("append")
-    )
+def _append(df: DataFrame, table: str, checkpoint: str, once: bool) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _append_parsed(parsed: Parsed, table: str, quarantine: str, checkpoint: str, once: bool) -> list[StreamingQuery]:
+    """Append typed rows to one table and rejected lines to another; waits for both with once=True."""
+    queries = [
+        _append(parsed.valid, table, f"{checkpoint}/typed", once),
+        _append(parsed.quarantine, quarantine, f"{checkpoint}/quarantine", once),
+    ]
+    if not once:
+        return queries
+    for query in queries:
+        _run(query)
+    return []
+
+
 def stream_ingest_ratings(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True
-) -> StreamingQuery | None:
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True
+) -> list[StreamingQuery]:
     """Ingest rating drops continuously into the typed ratings table and its quarantine.
 
-    With once=True the query consumes what has landed and stops (a scheduled
-    run); otherwise it keeps running and the caller owns the query.
+    With once=True both tables take in what has landed and the job stops (a
+    scheduled run); otherwise it keeps running and the caller owns the two queries.
     """
     parsed = parse_ratings(_source(spark, landing, RATING_FEED_SCHEMA, max_files_per_trigger))
-    query = _file_sink(_outcomes(parsed), out, checkpoint, once)
-    if once:
-        _run(query)
-        return None
-    return query
+    return _append_parsed(parsed, table, quarantine, checkpoint, once)
 
 
 def stream_sessions_to_parquet(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True
-) -> StreamingQuery | None:
-    """Convert session files to the typed session table as they land."""
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True
+) -> list[StreamingQuery]:
+    """Convert session files to the typed session table as they land; rejected lines go to the quarantine."""
     parsed = parse_sessions(_source(spark, landing, LINE_FILE_SCHEMA, max_files_per_trigger))
-    query = _file_sink(_outcomes(parsed), out, checkpoint, once)
-    if once:
-        _run(query)
-        return None
-    return query
-
-
-def read_sink(spark: SparkSession, out: str, outcome: str = "valid") -> DataFrame:
-    """Committed rows of one outcome of a file-sink output (typed rows or quarantine)."""
-    df = spark.read.parquet(out).where(F.col("outcome") == outcome)
-    if outcome == "valid":
-        return df.select(*[c for c in df.columns if not c.startswith("raw_") and c not in ("reason", "outcome")])
-    return df.select(*[c for c in df.columns if c.startswith("raw_") or c == "reason"])
+    return _append_parsed(parsed, table, quarantine, checkpoint, once)
 
 
 def _fs_and_path(spark: SparkSession, path: str):

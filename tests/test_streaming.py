@@ -5,7 +5,6 @@ from recordflow.plans.layouts import parse_order_amounts, parse_ratings
 from recordflow.streaming import (
     read_mean_rating_per_movie,
     read_order_totals,
-    read_sink,
     stream_ingest_ratings,
     stream_mean_rating_per_movie,
     stream_order_totals,
@@ -23,16 +22,18 @@ WAVE2 = ["3\t10\t1\t1736510000", "", "4\t12\t2\t1"]
 
 
 def test_ingest_survives_restarts_without_repeats(spark, tmp_out):
-    landing, out, ckpt = (os.path.join(tmp_out, n) for n in ("landing", "out", "ckpt"))
+    landing, out, bad, ckpt = (os.path.join(tmp_out, n) for n in ("landing", "out", "bad", "ckpt"))
     _feed(spark, WAVE1, 1).repartition(2).write.parquet(landing)
-    stream_ingest_ratings(spark, landing, out, ckpt, max_files_per_trigger=1)
+    stream_ingest_ratings(spark, landing, out, bad, ckpt, max_files_per_trigger=1)
     _feed(spark, WAVE2, 2).write.mode("append").parquet(landing)
-    stream_ingest_ratings(spark, landing, out, ckpt)
-    stream_ingest_ratings(spark, landing, out, ckpt)
+    stream_ingest_ratings(spark, landing, out, bad, ckpt)
+    stream_ingest_ratings(spark, landing, out, bad, ckpt)
     batch = parse_ratings(_feed(spark, WAVE1, 1).unionByName(_feed(spark, WAVE2, 2)))
     cols = ["user_id", "movie_id", "rating", "rated_at", "source_file", "arrived_at"]
-    assert rows(read_sink(spark, out), *cols) == rows(batch.valid, *cols)
-    assert read_sink(spark, out, "quarantine").count() == 2
+    written = spark.read.parquet(out)
+    assert written.columns == cols
+    assert rows(written) == rows(batch.valid, *cols)
+    assert rows(spark.read.parquet(bad)) == rows(batch.quarantine) != []
 
 
 def test_running_means_and_totals_equal_batch_after_restart(spark, tmp_out):
@@ -90,8 +91,8 @@ def test_session_stream_drops_headers_and_keeps_bad_lines_apart(spark, tmp_out):
     from recordflow.plans.layouts import SESSION_HEADER
     from recordflow.streaming import stream_sessions_to_parquet
 
-    landing, out, ckpt = (os.path.join(tmp_out, n) for n in ("landing", "out", "ckpt"))
+    landing, out, bad, ckpt = (os.path.join(tmp_out, n) for n in ("landing", "out", "bad", "ckpt"))
     spark.createDataFrame([(SESSION_HEADER, "a"), ("bad", "a"), (SESSION_HEADER, "b")], "value string, source_file string").write.parquet(landing)
-    stream_sessions_to_parquet(spark, landing, out, ckpt)
-    assert [r.raw_value for r in read_sink(spark, out, "quarantine").collect()] == ["bad"]
-    assert spark.read.parquet(out).count() == 1
+    stream_sessions_to_parquet(spark, landing, out, bad, ckpt)
+    assert [r.value for r in spark.read.parquet(bad).collect()] == ["bad"]
+    assert spark.read.parquet(out).count() == 0
