@@ -79,7 +79,8 @@ def best_matches(
 
     def dealt(df: DataFrame, name: str, own: str, count: int, other: str, others: int) -> DataFrame:
         """Each slice of each vector, for every block of the other side."""
-        placed = df.withColumn(own, F.pmod(F.xxhash64(name), F.lit(count))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Both sides need block numbers of one type: equal numbers of different types hash apart.
+        placed = df.withColumn(own, F.pmod(F.xxhash64(name), F.lit(count)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         return placed.withColumn("cut", cut).select("*", "cut.*").drop("v", "cut", "ids")
 
     def entries(cutoffs: DataFrame | None) -> DataFrame:

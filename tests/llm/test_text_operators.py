@@ -286,6 +286,18 @@ def test_search_leaves_room_for_its_own_factors(spark):
     assert [(r.rank, r.vec_id) for r in sorted(got, key=lambda r: r.rank)] == [(i + 1, 11 - i) for i in range(5)]
 
 
+def test_search_over_many_blocks_in_separate_tasks(spark):
+    """Blocks of queries meet all blocks of candidates, also if each block has a task of its own."""
+    rows = [(i, [1.0, i / 256]) for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = vector_search.best_matches(df, F.col("vec_id") % 50 == 10, k=3, query_block=2, block=20).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in got} == {(q, n + 1, 199 - n, 65536 + q * (199 - n)) for q in (10, 60, 110, 160) for n in range(3)}
+
+
 def test_column_names_with_dots_pass_through(spark):
     docs = spark.createDataFrame([(1, "one two three", 5), (2, "", 6)], "doc_id long, text string, `a.b` int")
     bench = spark.createDataFrame([("x", "two three")], "item_id string, text string")
