@@ -66,7 +66,7 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, model_path: str | No
 # -------------------------------------------------------- similar movies
 
 
-def most_alike(latest: DataFrame, min_common: int = 25, places: int = 10, block_size: int = 256) -> DataFrame:
+def most_alike(latest: DataFrame, min_common: int = 25, places: int = 10, block_size: int = 2000) -> DataFrame:
     """Per movie, the movies with the highest correlation of ratings over their common users.
 
     'latest' has one rating per user and movie. Sums of products are exact for
@@ -76,7 +76,7 @@ def most_alike(latest: DataFrame, min_common: int = 25, places: int = 10, block_
     x, y = F.col("rating_a").cast("bigint"), F.col("rating_b").cast("bigint")
     products = {"xx": x * x, "yy": y * y, "xy": x * y}
     halves = [F.sum(f(p)).alias(f"{name}_{half}") for name, p in products.items() for half, f in (("high", lambda p: F.shiftright(p, 32)), ("low", lambda p: p.bitwiseAND(F.lit(0xFFFFFFFF))))]
-    sums = rated_together(latest, min_common, ["rating"], block_size).groupBy("movie_a", "movie_b").agg(
+    sums = rated_together(latest, min_common, ["rating"], block_size).groupBy("part", "movie_a", "movie_b").agg(
         F.count("*").alias("common_users"), F.sum(x).alias("x"), F.sum(y).alias("y"), *halves
     ).where(F.col("common_users") >= min_common)
 

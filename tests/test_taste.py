@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.plans import taste
+from recordflow.plans.ratings import rated_together
 from tests.conftest import rows
 
 
@@ -118,3 +120,23 @@ def test_taste_groups_hold_alike_users_and_place_new_ones(spark, data_root, tmp_
     assert mine.sum() <= 0.93 * ((x - x.mean(0)) ** 2).sum()
     new = spark.createDataFrame([(-1, told[0].affinity)], "user_id long, affinity array<double>")
     assert rows(taste.assign_taste_groups(new, path)) == [(-1, found[told[0].user_id])]
+
+
+def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
+    """Grouping the pairs shuffles nothing more, and every user's pairs are there once."""
+    stars = {(u, m): u * m % 5 for u in range(12) for m in range(1, 12) if u % m < 3}
+    rated = spark.createDataFrame([(*k, x) for k, x in stars.items()], "user_id long, movie_id long, rating int")
+    pairs = rated_together(rated, 2, ["rating"], block_size=5)
+    grouped = pairs.groupBy("part", "movie_a", "movie_b").agg(F.count("*"), F.sum(F.col("rating_a") * 10 + F.col("rating_b")))
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+    assert exchanges(grouped) == exchanges(pairs)
+    expected = {}
+    for (u, a), x in stars.items():
+        for b in range(a + 1, 12):
+            if (u, b) in stars and all(sum(m == c for _, m in stars) >= 2 for c in (a, b)):
+                n, s = expected.get((a, b), (0, 0))
+                expected[a, b] = n + 1, s + x * 10 + stars[u, b]
+    assert sorted(tuple(r)[1:] for r in grouped.collect()) == sorted((*k, *v) for k, v in expected.items())
