@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import taste
-from recordflow.plans.ratings import rated_together
+from recordflow.plans.ratings import genre_sums, rated_together
 from tests.conftest import rows
 
 
@@ -140,3 +140,12 @@ def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
                 n, s = expected.get((a, b), (0, 0))
                 expected[a, b] = n + 1, s + x * 10 + stars[u, b]
     assert sorted(tuple(r)[1:] for r in grouped.collect()) == sorted((*k, *v) for k, v in expected.items())
+
+
+def test_users_are_dealt_to_tasks_before_their_genres_are_added_up(spark):
+    ratings = spark.createDataFrame([(1, 1, 4), (1, 2, 1), (2, 1, 5)], "user_id long, movie_id long, rating int")
+    genres = spark.createDataFrame([(1, "war"), (1, "war"), (1, "drama")], "movie_id long, genre string")
+    sums = genre_sums(ratings, genres)
+    plan = sums._jdf.queryExecution().executedPlan().toString().split("\n")
+    dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(user_id" in line)
+    assert sum("HashAggregate(keys=[user_id" in line for line in plan[:dealt]) == 2
