@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.parse import utc_date
 from recordflow.operators.timelines import running_sums
 from recordflow.plans.layouts import GENRES, parse_catalog_genres
-from recordflow.plans.ratings import latest_rating_per_user_movie, rated_together, valid_ratings
+from recordflow.plans.ratings import genre_sums, latest_rating_per_user_movie, rated_together, valid_ratings
 from recordflow.sources.readers import read_table
 from recordflow.sources.storage import materialize, scratch_path
 
@@ -24,12 +24,7 @@ def genre_affinities(ratings: DataFrame, movie_genres: DataFrame, genres: Sequen
 
     A genre they rated no movie of has 0. 'movie_genres' holds (movie_id, genre).
     """
-    pairs = ratings.groupBy("user_id", "movie_id").agg(F.sum(F.col("rating").cast("bigint")).alias("s"), F.count("*").alias("c"))
-    flags = movie_genres.groupBy("movie_id").agg(F.collect_set("genre").alias("genres"))
-    rated = pairs.join(flags, "movie_id", "left")
-    has = [F.coalesce(F.array_contains("genres", g), F.lit(False)) for g in genres]
-    sums = [F.sum(F.when(h, F.col(c))) for h in has for c in ("s", "c")]
-    means = rated.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("mean"), F.array(*sums).alias("sums"))
+    means = genre_sums(ratings, movie_genres, genres)
     lift = [F.coalesce(F.col("sums")[2 * i] / F.col("sums")[2 * i + 1] - F.col("mean"), F.lit(0.0)) for i in range(len(genres))]
     return means.select("user_id", F.array(*lift).alias("affinity"))
 

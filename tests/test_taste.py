@@ -145,7 +145,7 @@ def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
 def test_users_are_dealt_to_tasks_before_their_genres_are_added_up(spark):
     ratings = spark.createDataFrame([(1, 1, 4), (1, 2, 1), (2, 1, 5)], "user_id long, movie_id long, rating int")
     genres = spark.createDataFrame([(1, "war"), (1, "war"), (1, "drama")], "movie_id long, genre string")
-    sums = genre_sums(ratings, genres)
-    plan = sums._jdf.queryExecution().executedPlan().toString().split("\n")
-    dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(user_id" in line)
-    assert sum("HashAggregate(keys=[user_id" in line for line in plan[:dealt]) == 2
+    for sums in (genre_sums(ratings, genres), taste.genre_affinities(ratings, genres)):
+        plan = sums._jdf.queryExecution().executedPlan().toString().split("\n")
+        dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(user_id" in line)
+        assert sum("HashAggregate(keys=[user_id" in line for line in plan[:dealt]) == 2
