@@ -132,27 +132,39 @@ def fair_movie_ratings(spark: SparkSession, data_dir: str, lowest: int = 1, high
 # ----------------------------------------------------------- known means
 
 
-def with_known_means(ratings: DataFrame, slices: int | None = None) -> DataFrame:
+def with_known_means(ratings: DataFrame, slices: int | None = None, most: int = 250_000) -> DataFrame:
     """Every distinct rating with the mean of its movie and of its user as known when it was made.
 
     On each movie's and each user's timeline, a rating stands twice: where it was
     made, and where it first arrived. Running sums over the arrivals give what was
     known before. A rating dated after its own arrival doesn't count itself.
+
+    A timeline of up to 'most' ratings is sorted whole in one task; only longer ones
+    are cut into slices, which takes more shuffles.
     """
     rating = ["user_id", "movie_id", "rating", "rated_at"]
     known = ratings.where("rated_at IS NOT NULL").groupBy(*rating).agg(F.min("arrived_at").alias("arrived_at"))
     out = materialize(known, "known_ratings")
+    # At most one key per 'most' ratings.
+    long = {key: materialize(out.groupBy(f"{key}_id").count().where(F.col("count") > most).select(f"{key}_id"), "long_timelines") for key in ("movie", "user")}
     own = F.col("arrived_at") < F.col("rated_at")
     for key in ("movie", "user"):
         # At equal times a rating is made (0) before others arrive (1).
         stands = [F.struct(F.col("rated_at").alias("at"), F.lit(0).alias("kind")), F.struct(F.col("arrived_at").alias("at"), F.lit(1).alias("kind"))]
-        line = out.select("*", F.inline(F.array(*stands)))
+        parts = {how: out.join(F.broadcast(long[key]), f"{key}_id", how) for how in ("left_anti", "left_semi")}
+        whole, cut = (df.select("*", F.inline(F.array(*stands))) for df in (parts["left_anti"].repartition(f"{key}_id"), parts["left_semi"]))
         value = F.when(F.col("kind") == 1, F.col("rating").cast("bigint")).otherwise(0)
         order = ["at", "kind", *[c for c in rating if c != f"{key}_id"]]
-        summed = running_sums(line, [f"{key}_id"], order, {"n": "kind", "s": value}, slices).where("kind = 0")
+        so_far = Window.partitionBy(f"{key}_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        summed = whole.select("*", F.sum("kind").over(so_far).alias("n"), F.sum(value).over(so_far).alias("s"))
+        if not long[key].isEmpty():
+            summed = summed.unionByName(running_sums(cut, [f"{key}_id"], order, {"n": "kind", "s": value}, slices))
+        summed = summed.where("kind = 0")
         count = F.col("n") - F.when(own, 1).otherwise(0)
         total = F.col("s") - F.when(own, F.col("rating").cast("bigint")).otherwise(0)
         out = summed.withColumn(f"{key}_count", count).withColumn(f"{key}_mean", F.when(F.col(f"{key}_count") > 0, total / F.col(f"{key}_count"))).drop("at", "kind", "n", "s")
+        if key == "movie":
+            out = materialize(out, "movie_means")
     return out.select(*rating, "movie_count", "movie_mean", "user_count", "user_mean")
 
 

@@ -53,8 +53,8 @@ def test_fair_ratings_solve_the_least_squares_problem(spark):
         assert got[m].fair_rating == pytest.approx(mean + c, rel=1e-3) and (got[m].rating_count, got[m].mean_rating) == (len(own), pytest.approx(sum(own) / len(own)))
 
 
-@pytest.mark.parametrize("slices", [1, 9])
-def test_known_means_never_see_later_arrivals(spark, slices):
+@pytest.mark.parametrize("slices, most", [(1, 0), (9, 0), (9, 30), (9, 250_000)])
+def test_known_means_never_see_later_arrivals(spark, slices, most):
     r = random.Random(4)
     start = datetime(2025, 1, 1)
     found = []
@@ -74,7 +74,7 @@ def test_known_means_never_see_later_arrivals(spark, slices):
             out += [len(seen), sum(seen) / len(seen) if seen else None]
         want.append((*k, *out))
     df = spark.createDataFrame(found, "user_id long, movie_id long, rating int, rated_at timestamp, arrived_at timestamp").repartition(3)
-    assert rows(taste.with_known_means(df, slices)) == sorted(want, key=repr)
+    assert rows(taste.with_known_means(df, slices, most)) == sorted(want, key=repr)
 
 
 def test_samples_merge_in_any_grouping(spark):
@@ -142,6 +142,13 @@ def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
     assert sorted(tuple(r)[1:] for r in grouped.collect()) == sorted((*k, *v) for k, v in expected.items())
 
 
+def test_short_timelines_are_not_cut_into_slices(spark, monkeypatch):
+    monkeypatch.setattr(taste, "running_sums", None)
+    at = datetime(2025, 1, 1)
+    df = spark.createDataFrame([(u, 1, u, at + timedelta(hours=u), at + timedelta(hours=u)) for u in (1, 2, 3)], "user_id long, movie_id long, rating int, rated_at timestamp, arrived_at timestamp")
+    assert rows(taste.with_known_means(df), "user_id", "movie_count", "movie_mean", "user_count") == [(1, 0, None, 0), (2, 1, 1.0, 0), (3, 2, 1.5, 0)]
+
+
 def test_users_are_dealt_to_tasks_before_their_genres_are_added_up(spark):
     ratings = spark.createDataFrame([(1, 1, 4), (1, 2, 1), (2, 1, 5)], "user_id long, movie_id long, rating int")
     genres = spark.createDataFrame([(1, "war"), (1, "war"), (1, "drama")], "movie_id long, genre string")
