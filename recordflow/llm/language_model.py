@@ -70,10 +70,31 @@ def neighbours(docs: DataFrame, units: Units, groups: np.ndarray | None = None)
                     items, item, near = names, unit[line[:-1]], np.minimum(unit, FOLLOWERS - 1)[line[1:]]
                 else:
                     items, item, near = coded.dictionary, line[1:], groups[unit][line[:-1]]
-                pairs, n = np.unique(item * FOLLOWERS + near, return_counts=True)
-                yield pa.RecordBatch.from_arrays([items.take(pa.array(pairs // FOLLOWERS)), pa.array((pairs % FOLLOWERS).astype(np.int32)), pa.array(n)], names=["item", "near", "n"])
+                yield listed_pairs(items, *np.unique(item * FOLLOWERS + near, return_counts=True))
 
-    return gathered(docs.select("text").mapInArrow(count, "item string, near int, n long"))
+    def merge(batches):
+        """One count per kind of neighbour from the joined lists of all steps."""
+        for batch in batches:
+            near, n = batch.column("near"), batch.column("n")
+            row = np.repeat(np.arange(len(near)), pc.list_value_length(near).to_numpy())
+            pairs, place = np.unique(row * FOLLOWERS + near.flatten().to_numpy(), return_inverse=True)
+            yield listed_pairs(batch.column("item"), pairs, np.bincount(place, n.flatten().to_numpy()).astype(np.int64))
+
+    columns = "item string, near array<int>, n array<long>, c long"
+    # Few words repeat within a task, so lists are dealt as they are and joined once.
+    found = docs.select("text").mapInArrow(count, columns).repartition("item")
+    joined = found.groupBy("item").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("near", "n")])
+    return joined.mapInArrow(merge, columns)
+
+
+def listed_pairs(items: pa.Array, pairs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """A row per item with its neighbours and their counts, from sorted numbers item * FOLLOWERS + near."""
+    item, near = np.divmod(pairs, FOLLOWERS)
+    starts = np.flatnonzero(np.diff(item, prepend=-1))
+    ends = pa.array(np.append(starts, len(item)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (near.astype(np.int32), n)]
+    total = np.add.reduceat(n, starts) if len(n) else n
+    return pa.RecordBatch.from_arrays([items.take(pa.array(item[starts])), *lists, pa.array(total)], names=["item", "near", "n", "c"])
 
 
 def gathered(pairs: DataFrame) -> DataFrame:

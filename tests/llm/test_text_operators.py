@@ -335,3 +335,10 @@ def test_classes_predict_unseen_pairs_better_than_counts(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
     out = [language_model.score_texts(df.repartition(n), ~F.col("held"), classes=4).join(df, "doc_id").where("held").agg(F.sum("score"), F.sum("base_score")).first() for n in (1, 3)]
     assert out[0][0] == pytest.approx(out[1][0]) and out[0][0] > out[0][1] + 60 * 20 * 0.2
+
+
+def test_neighbours_of_all_steps_are_joined_in_one_shuffle(spark):
+    docs = spark.createDataFrame([("a b a b",), ("b a",), ("a b",)], "text string").repartition(3)
+    found = language_model.neighbours(docs, language_model.Units({"\n": 0, "a": 1, "b": 2}))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(item") == 1
+    assert {r.item: (dict(zip(r.near, r.n)), r.c) for r in found.collect()} == {"\n": ({1: 2, 2: 1}, 3), "a": ({2: 3, 0: 1}, 4), "b": ({1: 2, 0: 2}, 4)}
