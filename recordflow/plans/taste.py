@@ -61,12 +61,15 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, model_path: str | No
 # -------------------------------------------------------- similar movies
 
 
-def most_alike(latest: DataFrame, min_common: int = 25, places: int = 10, block_size: int = 2000) -> DataFrame:
+def most_alike(latest: DataFrame, min_common: int = 25, places: int = 10, block_size: int = 1000) -> DataFrame:
     """Per movie, the movies with the highest correlation of ratings over their common users.
 
     'latest' has one rating per user and movie. Sums of products are exact for
     any 32-bit ratings: each product is added up in two halves, and the halves
     meet as decimals once per pair. So a pair scores the same from both sides.
+
+    A task keeps these sums for up to block_size squared pairs, as many as its part
+    has rows: where ratings are sparse, hardly any two users share a pair.
     """
     x, y = F.col("rating_a").cast("bigint"), F.col("rating_b").cast("bigint")
     products = {"xx": x * x, "yy": y * y, "xy": x * y}

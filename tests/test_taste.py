@@ -142,6 +142,12 @@ def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
     assert sorted(tuple(r)[1:] for r in grouped.collect()) == sorted((*k, *v) for k, v in expected.items())
 
 
+def test_no_task_holds_two_parts_of_the_pairs(spark):
+    rated = spark.createDataFrame([(u, m) for u in range(6) for m in range(40)], "user_id long, movie_id long")
+    held = rated_together(rated, 2, block_size=20).select("part", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.task for r in held}) == len({r.part for r in held}) == len(held) > 4
+
+
 def test_short_timelines_are_not_cut_into_slices(spark, monkeypatch):
     monkeypatch.setattr(taste, "running_sums", None)
     at = datetime(2025, 1, 1)
