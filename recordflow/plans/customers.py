Shuffle names instead of their parts in duplicate_customers

Symptom: duplicate_customers shuffled 293 MB for a customer table of a few MB.
Evidence: 235 MB of it were names with one character left out, made for every character and shuffled twice, once to find replaced and once to find added characters.
Fix: names one edit apart share an untouched half, so each name is dealt by its halves, at most three times, and cut up only in the task that compares it. The found groups are stored before the join with the customers, so Spark knows their size.
Effect: at 1 GB of input CPU 1264 -> 672 s, shuffle 3.37 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.28 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 273 -> 84 MB; at 6 GB of input CPU 5366 -> 2597 s, shuffle 20.36 -> 6.70 GB, spill 7.21 -> 0.00 GB, read 2.73 -> 2.42 GB, longest task 185 -> 15 s, peak JVM execution memory of a task 302 -> 436 MB; with hot keys, at 1 GB of input CPU 1216 -> 674 s, shuffle 3.37 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.28 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 273 -> 84 MB.

@@ -7,6 +7,7 @@ files may carry newer versions of a customer.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -213,6 +214,42 @@ def write_customer_history(spark: SparkSession, data_dir: str, out_path: str) ->
 # ------------------------------------------------------------- duplicates
 
 
+def one_edit_apart(names: DataFrame, most: int = 300_000) -> DataFrame:
+    """Links (a, b) that connect the nodes of all names of one place that are one edit apart.
+
+    'names' has a node for each place and full name; names have three characters or more.
+    Names one edit apart share what is left when one character goes, so names meet
+    by equal keys and are never compared pair by pair: names that leave the same
+    rest at the same place differ in that character only, and a name that equals
+    another's rest lacks one character.
+
+    Such names also share the half that the edit leaves alone. So names are dealt by
+    their halves, and only then cut into rests, of which a task has about 'most'.
+    """
+    length = F.length("full")
+    # With both halves dealt, each character is left out about one and a half times.
+    rests = (names.agg(F.sum(length)).first()[0] or 0) * 3 / 2
+    parts = max(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rests / most))
+    halves = []
+    # The shorter of two names is cut in the middle; a name is as long as that one, or one longer.
+    for shorter in (length, length - 1):
+        start = F.floor(shorter / 2).cast("int")
+        end = shorter - start
+        halves.append(F.struct(F.left("full", start).alias("half"), (start + 1).alias("low"), length.alias("high")))
+        halves.append(F.struct(F.right("full", end).alias("half"), F.lit(1).alias("low"), (length - end).alias("high")))
+    part = F.pmod(F.xxhash64("place", "half"), F.lit(parts)).cast("int")
+    dealt = names.select("place", "full", "node", F.inline(F.array_distinct(F.array(*halves)))).withColumn("part", part).drop("half").repartitionById(parts, "part")
+    # At 0 stands the whole name. Long texts are compared by digests.
+    cut = dealt.withColumn("at", F.explode(F.concat(F.array(F.lit(0)), F.sequence("low", "high"))))
+    rest = F.concat(F.expr("substring(full, 1, at - 1)"), F.expr("substring(full, at + 1)"))
+    cut = cut.select("part", "place", F.when(F.length(rest) > 64, F.sha2(rest, 256)).otherwise(rest).alias("rest"), "at", "node")
+    equal, entry = Window.partitionBy("rest", "place", "part").orderBy("at", "node"), F.struct("at", "node")
+    met = cut.select("at", "node", F.lag(entry).over(equal).alias("before"), F.first(entry).over(equal).alias("first"))
+    replaced = F.when(F.col("before.at") == F.col("at"), F.col("before.node"))
+    removed = F.when(F.col("first.at") == 0, F.col("first.node"))
+    return met.select(F.explode(F.array(replaced, removed)).alias("a"), F.col("node").alias("b")).where("a <> b")
+
+
 def same_customers(customers: DataFrame) -> DataFrame:
     """Customers of one city whose full names are equal or one edit apart, in groups.
 
@@ -220,32 +257,17 @@ def same_customers(customers: DataFrame) -> DataFrame:
     count, accents do. A group holds all customers that such matches connect, and
     is named by its least id; customers without a match, first or last name are
     left out. 'customers' has one row per id.
-
-    Names one edit apart share what is left when one character goes, so names meet
-    by equal keys and are never compared pair by pair: names that leave the same
-    rest at the same place differ in that character only, and a name that equals
-    another's rest lacks one character.
     """
     plain = {c: lower_full(F.trim(c)) for c in ("name", "last_name", "city")}
     read = customers.select(*CUSTOMER_COLUMNS, plain["city"].alias("place"), plain["name"].alias("_first"), plain["last_name"].alias("_last"))
     read = read.where((F.col("_first") != "") & (F.col("_last") != "") & F.col("place").isNotNull())
     read = materialize(read.select(*CUSTOMER_COLUMNS, "place", F.concat_ws(" ", "_first", "_last").alias("full")), "customers")
     names = materialize(read.groupBy("place", "full").agg(F.min("id").alias("node"), F.count("*").alias("members")), "names")
-
-    def short(text):
-        """Long names travel as digests."""
-        return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text)
-
-    rest = F.concat(F.expr("substring(full, 1, at - 1)"), F.expr("substring(full, at + 1)"))
-    rests = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("full")))).select("place", "node", "at", short(rest).alias("rest"))
-    # At most one name for each character that can stand in the gap.
-    replaced = rests.groupBy("place", "at", "rest").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
-    replaced = replaced.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
-    whole = names.select("place", short(F.col("full")).alias("rest"), F.col("node").alias("a"))
-    removed = rests.join(whole, ["place", "rest"]).select("a", F.col("node").alias("b"))
-    linked = components(replaced.union(removed))
+    linked = components(one_edit_apart(names))
     groups = names.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("members") > 1))
-    return read.join(groups.select("place", "full", F.coalesce("component", "node").alias("group_id")), ["place", "full"]).select("group_id", *CUSTOMER_COLUMNS)
+    # Written first, so that Spark knows its size when it joins the customers.
+    groups = materialize(groups.select("place", "full", F.coalesce("component", "node").alias("group_id")), "groups")
+    return read.join(groups, ["place", "full"]).select("group_id", *CUSTOMER_COLUMNS)
 
 
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,19 @@ def test_equals_comparing_all_pairs(spark):
     assert rows(customers.same_customers(spark.createDataFrame(found, COLUMNS))) == sorted(expected, key=repr)
 
 
+def test_names_are_shuffled_before_they_are_cut(spark):
+    """The links need one shuffle, and join all names one edit apart; the names are made up for the test."""
+    r = random.Random(5)
+    names = sorted({(r.choice("XY"), "".join(r.choices("ab", k=r.randint(3, 9)))) for _ in range(200)} | {("X", "c" * 80), ("X", "c" * 81), ("Y", "c" * 80)})
+    df = spark.createDataFrame([(*n, i) for i, n in enumerate(names)], "place string, full string, node long")
+    links = customers.one_edit_apart(df, most=50)
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = {r.node: r.component for r in components(links).collect()}
+    for i, (place, a) in enumerate(names):
+        near = [j for j, (other, b) in enumerate(names) if j != i and other == place and one_edit(a, b)]
+        assert {found[j] for j in near} == ({found[i]} if near else set()) and (i in found) == bool(near)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(7, 7)]
     found = components(spark.createDataFrame(links, "a long, b long"))
