@@ -142,6 +142,12 @@ def test_pairs_of_movies_are_dealt_before_they_are_made(spark):
     assert sorted(tuple(r)[1:] for r in grouped.collect()) == sorted((*k, *v) for k, v in expected.items())
 
 
+def test_repeated_ratings_count_once_in_pairs_and_raters(spark):
+    rated = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (2, 5), (2, 6), (2, 6), (3, 6), (4, 7)], "user_id long, movie_id long").repartition(3)
+    pairs = rated_together(rated, 1, with_itself=True).groupBy("part", "movie_a", "movie_b").count()
+    assert rows(pairs, "movie_a", "movie_b", "count") == [(5, 5, 2), (5, 6, 2), (6, 6, 3), (7, 7, 1)]
+
+
 def test_no_task_holds_two_parts_of_the_pairs(spark):
     rated = spark.createDataFrame([(u, m) for u in range(6) for m in range(40)], "user_id long, movie_id long")
     held = rated_together(rated, 2, block_size=20).select("part", F.spark_partition_id().alias("task")).distinct().collect()
